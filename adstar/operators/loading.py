@@ -66,10 +66,11 @@ def plan_load(
 
 @dataclass
 class LoadResult:
-    """Rows inserted per target, and per batch when the plan had batches."""
+    """Rows inserted per target, per batch when the plan had batches, and the rows written."""
 
     inserted: dict[str, int]
     per_batch: dict[str, DataFrame]
+    written: dict[str, DataFrame]
 
 
 def write_load(warehouse: Warehouse, plan: LoadPlan) -> LoadResult:
@@ -80,9 +81,11 @@ def write_load(warehouse: Warehouse, plan: LoadPlan) -> LoadResult:
     """
     inserted: dict[str, int] = {}
     per_batch: dict[str, DataFrame] = {}
+    written: dict[str, DataFrame] = {}
     for target, rows in plan.frames().items():
         try:
             frozen = rows.checkpoint(eager=True)
+            written[target] = frozen
             if "_batch" in frozen.columns:
                 per_batch[target] = frozen.groupBy("_batch").agg(F.count(F.lit(1)).alias("rows"))
             inserted[target] = warehouse.append(target, frozen)
@@ -90,7 +93,7 @@ def write_load(warehouse: Warehouse, plan: LoadPlan) -> LoadResult:
             raise
         except Exception as exc:  # the stage is what callers need to resume
             raise LoadError(target, exc) from exc
-    return LoadResult(inserted, per_batch)
+    return LoadResult(inserted, per_batch, written)
 
 
 def latest_batch(staged: DataFrame, batch_column: str) -> DataFrame:
