@@ -17,6 +17,7 @@ from adstar.functions import (
     surrogate_key, timestamp_malformed, title_case,
 )
 from adstar.operators.cleaning import clean_events
+from adstar.plans import duckdb_rules as R
 from adstar.sources.tables import Tables
 
 
@@ -120,3 +121,70 @@ def banner_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
     )
     return counts.select("banner_name", "banner_size", banner_key("banner_name", "banner_size").alias("banner_sk"), "rows")
+
+
+# -- reference SQL (DuckDB, over the same tables registered as views) ----------------------
+
+CLEAN_FEED_SQL = R.CLEAN_FEED
+
+EVENT_UNITS_SQL = f"SELECT event, {R.unit('event')} AS unit_name, count(*) AS rows FROM banner_feed GROUP BY event"
+
+BANNER_SPLIT_SQL = f"""
+SELECT banner_id, {R.banner_name('banner_id')} AS banner_name, {R.banner_size('banner_id')} AS banner_size,
+       count(*) AS rows
+FROM banner_feed WHERE banner_id IS NOT NULL GROUP BY banner_id
+"""
+
+CATEGORY_SPLIT_SQL = f"""
+SELECT category, {R.category('category', 1)} AS category_l1, {R.category('category', 2)} AS category_l2,
+       {R.category('category', 3)} AS category_l3
+FROM (SELECT DISTINCT category FROM banner_feed WHERE category IS NOT NULL)
+"""
+
+COUNTRY_STANDARDIZE_SQL = f"""
+SELECT country_raw, {R.country('country_raw')} AS country
+FROM (SELECT DISTINCT country AS country_raw FROM banner_feed WHERE country IS NOT NULL)
+"""
+
+CITY_STANDARDIZE_SQL = f"""
+SELECT city_raw, {R.city('city_raw')} AS city
+FROM (SELECT DISTINCT city AS city_raw FROM banner_feed WHERE city IS NOT NULL)
+"""
+
+TITLE_CASE_PLACES_SQL = f"""
+SELECT text, {R.title('text')} AS titled FROM (
+  SELECT country AS text FROM banner_feed WHERE country IS NOT NULL
+  UNION SELECT city FROM banner_feed WHERE city IS NOT NULL
+)
+"""
+
+ID_PARSE_SQL = f"""
+SELECT id_text, {R.parse_long('id_text')} AS id
+FROM (SELECT DISTINCT id AS id_text FROM banner_feed WHERE id IS NOT NULL)
+"""
+
+NUMBER_PARSE_SQL = f"""
+SELECT text, {R.parse_double('text')} AS value FROM (
+  SELECT amount AS text FROM banner_feed WHERE amount IS NOT NULL
+  UNION SELECT sentiment FROM banner_feed WHERE sentiment IS NOT NULL
+)
+"""
+
+TIMESTAMP_PARSE_SQL = f"""
+SELECT issue_date, {R.parse_ts('issue_date')} AS event_timestamp, {R.malformed('issue_date')} AS malformed
+FROM (SELECT DISTINCT issue_date FROM banner_feed WHERE issue_date IS NOT NULL)
+"""
+
+NATURAL_KEY_HASHES_SQL = f"""
+SELECT kind, natural_key, {R.sk('natural_key')} AS surrogate_key FROM (
+  SELECT DISTINCT 'user' AS kind, unity_user_id AS natural_key FROM banner_feed WHERE unity_user_id IS NOT NULL
+  UNION SELECT DISTINCT 'ip', ip FROM banner_feed WHERE ip IS NOT NULL
+  UNION SELECT DISTINCT 'url', url FROM banner_feed WHERE url IS NOT NULL
+)
+"""
+
+BANNER_KEYS_SQL = f"""
+SELECT banner_name, banner_size, {R.banner_sk('banner_name', 'banner_size')} AS banner_sk, count(*) AS rows
+FROM (SELECT {R.banner_name('banner_id')} AS banner_name, {R.banner_size('banner_id')} AS banner_size FROM banner_feed)
+WHERE banner_name IS NOT NULL GROUP BY ALL
+"""

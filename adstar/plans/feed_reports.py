@@ -19,6 +19,7 @@ from adstar.functions import (
 from adstar.operators.cleaning import clean_events
 from adstar.operators.facts import calendar_days, chosen_events, lookup_dimension_keys
 from adstar.operators.selection import least_row
+from adstar.plans import duckdb_rules as R
 from adstar.schemas import STAGING_COLUMNS
 from adstar.session import scratch_dir
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
@@ -256,3 +257,165 @@ def payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = Tables(spark, tables_dir).landing_files
     quarantined_payloads(files).write.mode("append").parquet(scratch_dir(spark, "payload_quarantine"))
     return explode_payloads(files)
+
+
+# -- reference SQL (DuckDB, over the same tables registered as views) ----------------------
+
+_TS = R.parse_ts("issue_date")
+_PID = R.parse_long("id")
+
+FETCH_OUTCOMES_SQL = """
+WITH calls AS (SELECT DISTINCT fetch_id, http_status FROM fetch_log),
+     r AS (SELECT fetch_id, count(*) AS n FROM banner_feed GROUP BY fetch_id)
+SELECT c.fetch_id,
+       CASE WHEN c.http_status IS NULL OR c.http_status <> 200 THEN 'failed'
+            WHEN coalesce(r.n, 0) = 0 THEN 'empty' ELSE 'loaded' END AS outcome,
+       coalesce(r.n, 0) AS rows
+FROM calls c LEFT JOIN r USING (fetch_id)
+"""
+
+FETCH_HEALTH_DAILY_SQL = """
+WITH calls AS (SELECT DISTINCT * FROM fetch_log)
+SELECT CAST(started_at AS DATE) AS day, count(*) AS calls,
+       count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200) AS failed,
+       count(*) FILTER (WHERE http_status IS NULL) AS timeouts,
+       avg((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) AS avg_seconds
+FROM calls GROUP BY ALL
+"""
+
+FEED_QUALITY_REPORT_SQL = f"""
+WITH f AS (
+  SELECT fetch_id, id, issue_date, unity_user_id, ip, url, banner_id, {_PID} AS pid, {_TS} AS ts
+  FROM banner_feed
+)
+SELECT fetch_id, count(*) AS rows,
+       count(*) FILTER (WHERE id IS NULL) AS null_ids,
+       count(*) FILTER (WHERE id IS NOT NULL AND pid IS NULL) AS junk_ids,
+       count(pid) - count(DISTINCT pid) AS repeated,
+       count(*) FILTER (WHERE issue_date IS NOT NULL AND ts IS NULL) AS malformed_ts,
+       count(*) FILTER (WHERE issue_date IS NULL) AS null_ts,
+       count(*) FILTER (WHERE ts IS NOT NULL AND {R.date_key('CAST(ts AS DATE)')} NOT IN
+                        (SELECT time_sk FROM wh_calendar)) AS off_calendar,
+       count(*) FILTER (WHERE unity_user_id IS NULL) AS null_users,
+       count(*) FILTER (WHERE ip IS NULL) AS null_ips,
+       count(*) FILTER (WHERE url IS NULL) AS null_urls,
+       count(*) FILTER (WHERE banner_id IS NULL) AS null_banners
+FROM f GROUP BY fetch_id
+"""
+
+QUARANTINE_BAD_EVENTS_SQL = f"""
+SELECT fetch_id, id, issue_date, reason FROM (
+  SELECT fetch_id, id, issue_date,
+         CASE WHEN ({_PID}) IS NULL THEN 'bad_id' WHEN {R.malformed('issue_date')} THEN 'bad_timestamp' END AS reason
+  FROM banner_feed
+) WHERE reason IS NOT NULL
+"""
+
+CONFLICTING_EVENT_IDS_SQL = f"""
+WITH s AS ({R.CLEAN_FEED}),
+v AS (
+  SELECT {", ".join(STAGING_COLUMNS)}, count(*) AS copies, min(fetch_id) AS f, max(fetch_id) AS l
+  FROM s WHERE id IS NOT NULL GROUP BY ALL
+)
+SELECT id, CAST(sum(copies) AS BIGINT) AS copies, count(*) AS versions, min(f) AS first_fetch, max(l) AS last_fetch
+FROM v GROUP BY id HAVING count(*) >= 2
+"""
+
+REPLAY_OVERLAP_SQL = f"""
+WITH p AS (SELECT DISTINCT fetch_id, {_PID} AS id FROM banner_feed),
+q AS (SELECT * FROM p WHERE id IS NOT NULL),
+first AS (SELECT id, min(fetch_id) AS f FROM q GROUP BY id),
+h AS (SELECT DISTINCT event_id FROM wh_events)
+SELECT q.fetch_id, count(*) AS ids,
+       count(*) FILTER (WHERE first.f < q.fetch_id) AS seen_before,
+       count(*) FILTER (WHERE h.event_id IS NOT NULL) AS in_history,
+       count(*) FILTER (WHERE first.f >= q.fetch_id AND h.event_id IS NULL) AS fresh
+FROM q JOIN first USING (id) LEFT JOIN h ON q.id = h.event_id
+GROUP BY q.fetch_id
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH f AS (SELECT fetch_id, fetched_at, {_TS} AS ts FROM banner_feed)
+SELECT fetch_id, count(ts) AS timed,
+       count(*) FILTER (WHERE epoch_us(fetched_at) - epoch_us(ts) > 24 * 3600000000) AS late,
+       max(epoch_us(fetched_at) - epoch_us(ts)) / 3600000000.0 AS max_lag_hours
+FROM f GROUP BY fetch_id
+"""
+
+EXCLUDE_LOADED_EVENTS_SQL = f"""
+SELECT event_id, count(*) AS copies, count(DISTINCT fetch_id) AS fetches
+FROM (SELECT {_PID} AS event_id, fetch_id FROM banner_feed)
+WHERE event_id IS NOT NULL AND event_id NOT IN (SELECT event_id FROM wh_events WHERE event_id IS NOT NULL)
+GROUP BY event_id
+"""
+
+DATE_KEYS_SQL = f"""
+SELECT date, {R.date_key('date')} AS time_sk,
+       {R.date_key('date')} IN (SELECT time_sk FROM wh_calendar) AS in_calendar, count(*) AS rows
+FROM (SELECT CAST({_TS} AS DATE) AS date FROM banner_feed) WHERE date IS NOT NULL GROUP BY date
+"""
+
+CALENDAR_SPINE_SQL = f"""
+WITH b AS (SELECT min(CAST({_TS} AS DATE)) AS lo, max(CAST({_TS} AS DATE)) AS hi FROM banner_feed),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b WHERE lo IS NOT NULL)
+SELECT {R.calendar_columns('d')} FROM d
+"""
+
+DIMENSION_CANDIDATES_SQL = f"""
+WITH s AS ({R.CLEAN_FEED}),
+c AS (SELECT ip, country, city, count(*) AS rows FROM s WHERE ip IS NOT NULL GROUP BY ALL)
+SELECT ip, country, city, rows, count(*) OVER (PARTITION BY ip) AS variants FROM c
+"""
+
+LOCATION_DRIFT_SQL = f"""
+WITH s AS ({R.CLEAN_FEED}),
+p AS (SELECT ip, country, city, count(*) AS rows FROM s WHERE ip IS NOT NULL GROUP BY ALL),
+d AS (
+  SELECT * FROM p WHERE ip IN (SELECT ip_address FROM wh_locations)
+  AND NOT EXISTS (SELECT 1 FROM wh_locations w WHERE w.ip_address = p.ip
+                  AND w.country IS NOT DISTINCT FROM p.country AND w.city IS NOT DISTINCT FROM p.city)
+)
+SELECT ip AS ip_address, CAST(sum(rows) AS BIGINT) AS drift_rows, count(*) AS variants FROM d GROUP BY ip
+"""
+
+TOP_FEED_KEYS_SQL = """
+WITH k AS (
+  SELECT 'user' AS kind, unity_user_id AS natural_key FROM banner_feed WHERE unity_user_id IS NOT NULL
+  UNION ALL SELECT 'ip', ip FROM banner_feed WHERE ip IS NOT NULL
+  UNION ALL SELECT 'url', url FROM banner_feed WHERE url IS NOT NULL
+),
+c AS (SELECT kind, natural_key, count(*) AS rows FROM k GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY rows DESC, natural_key ASC) AS rnk FROM c)
+SELECT kind, CAST(rnk AS INTEGER) AS rank, natural_key, rows,
+       rows / (SELECT count(*) FROM banner_feed) AS share
+FROM r WHERE rnk <= 5
+"""
+
+FEED_BANNER_DAY_TOTALS_SQL = f"""
+WITH s AS ({R.CLEAN_FEED}),
+c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {R.FACT_ORDER}) AS rn
+                 FROM s WHERE id IS NOT NULL) WHERE rn = 1
+),
+d AS (SELECT *, CAST({_TS} AS DATE) AS day FROM c)
+SELECT banner_name, banner_size, unit_name,
+       CASE WHEN day BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN dayname(day) END AS day_name,
+       count(*) AS events, sum(unit_value) AS total_unit_value
+FROM d GROUP BY ALL
+"""
+
+LOOKUP_DIMENSION_KEYS_SQL = f"""
+WITH s AS ({R.CLEAN_FEED}),
+u AS (SELECT user_id, min(user_sk) AS user_sk FROM wh_users GROUP BY user_id),
+l AS (SELECT ip_address, min(location_sk) AS location_sk FROM wh_locations GROUP BY ip_address),
+c AS (SELECT url, min(content_sk) AS content_sk FROM wh_content GROUP BY url),
+b AS (SELECT banner_name, coalesce(banner_size, '') AS size, min(banner_sk) AS banner_sk FROM wh_banners GROUP BY ALL),
+t AS (SELECT DISTINCT time_sk FROM wh_calendar)
+SELECT s.fetch_id, s.id, u.user_sk, l.location_sk, c.content_sk, b.banner_sk, t.time_sk
+FROM s
+LEFT JOIN u ON s.unity_user_id = u.user_id
+LEFT JOIN l ON s.ip = l.ip_address
+LEFT JOIN c ON s.url = c.url
+LEFT JOIN b ON s.banner_name = b.banner_name AND coalesce(s.banner_size, '') = b.size
+LEFT JOIN t ON t.time_sk = {R.date_key(f"CAST({_TS} AS DATE)")}
+"""

@@ -16,6 +16,7 @@ from adstar.operators.cleaning import clean_events
 from adstar.operators.dimensions import BANNER, CONTENT, LOCATION, USER, new_members
 from adstar.operators.facts import fact_output, malformed_new_facts, new_facts
 from adstar.operators.loading import latest_batch, plan_load, write_load
+from adstar.plans import duckdb_rules as R
 from adstar.operators.pipeline import METRIC_COLUMNS, batch_metrics, fill_calendar, load_fetches, plan_replay
 from adstar.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from adstar.session import scratch_dir
@@ -150,3 +151,127 @@ def calendar_extend(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = t.wh_calendar.select(F.col("time_sk").alias("_old"))
     fill_calendar(wh, CALENDAR_START, CALENDAR_END)
     return wh.read("dim_time").join(before, F.col("time_sk") == F.col("_old"), "left_anti")
+
+
+# -- reference SQL (DuckDB, over the same tables registered as views) ----------------------
+
+_CAL_KEYS = "(SELECT DISTINCT time_sk FROM wh_calendar)"
+
+
+def _facts_sql(order: str, exclude_loaded: bool, time_sk: str, extra: str = "") -> str:
+    where = "id IS NOT NULL" + (" AND id NOT IN (SELECT event_id FROM wh_events WHERE event_id IS NOT NULL)" if exclude_loaded else "")
+    chosen = (
+        f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {order}) AS _rn "
+        f"FROM ({R.CLEAN_FEED}) WHERE {where}) WHERE _rn = 1)"
+    )
+    return R.fact_select(chosen, time_sk) + extra
+
+
+_DAY = f"CAST({R.parse_ts('s.issue_date')} AS DATE)"
+_IN_CALENDAR = f"(SELECT max(c.time_sk) FROM {_CAL_KEYS} c WHERE c.time_sk = {R.date_key(_DAY)})"
+_IN_RANGE = f"CASE WHEN {_DAY} BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN {R.date_key(_DAY)} END"
+
+LOAD_FACT_EVENTS_SQL = _facts_sql(R.FACT_ORDER, True, _IN_CALENDAR)
+FEED_BATCH_LOAD_SQL = _facts_sql(f"fetch_id ASC, {R.FACT_ORDER}", True, _IN_CALENDAR)
+WAREHOUSE_REBUILD_SQL = _facts_sql(f"fetch_id ASC, {R.FACT_ORDER}", False, _IN_RANGE)
+
+STRICT_TIMESTAMP_CHECK_SQL = f"""
+SELECT id AS event_id, issue_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {R.FACT_ORDER}) AS _rn FROM ({R.CLEAN_FEED})
+  WHERE id IS NOT NULL AND id NOT IN (SELECT event_id FROM wh_events WHERE event_id IS NOT NULL)
+) WHERE _rn = 1 AND {R.malformed('issue_date')}
+"""
+
+LOAD_DIM_USER_SQL = f"""
+SELECT {R.sk('u')} AS user_sk, u AS user_id
+FROM (SELECT DISTINCT unity_user_id AS u FROM banner_feed WHERE unity_user_id IS NOT NULL)
+WHERE u NOT IN (SELECT user_id FROM wh_users WHERE user_id IS NOT NULL)
+"""
+
+LOAD_DIM_LOCATION_SQL = f"""
+SELECT {R.sk('ip')} AS location_sk, ip AS ip_address, country, city FROM (
+  SELECT ip, country, city,
+         row_number() OVER (PARTITION BY ip ORDER BY id ASC NULLS LAST, country ASC NULLS LAST, city ASC NULLS LAST) AS _rn
+  FROM ({R.CLEAN_FEED}) WHERE ip IS NOT NULL
+) WHERE _rn = 1 AND ip NOT IN (SELECT ip_address FROM wh_locations WHERE ip_address IS NOT NULL)
+"""
+
+LOAD_DIM_BANNER_SQL = f"""
+SELECT {R.banner_sk('banner_name', 'banner_size')} AS banner_sk, banner_name, banner_size FROM (
+  SELECT DISTINCT banner_name, banner_size FROM ({R.CLEAN_FEED}) WHERE banner_name IS NOT NULL
+) p WHERE NOT EXISTS (
+  SELECT 1 FROM wh_banners b WHERE b.banner_name = p.banner_name
+  AND coalesce(b.banner_size, '') = coalesce(p.banner_size, '')
+)
+"""
+
+_CONTENT_ORDER = "id ASC NULLS LAST, sentiment ASC NULLS LAST, entities ASC NULLS LAST, " \
+    "category_l1 ASC NULLS LAST, category_l2 ASC NULLS LAST, category_l3 ASC NULLS LAST"
+
+LOAD_DIM_CONTENT_SQL = f"""
+SELECT {R.sk('url')} AS content_sk, url, sentiment, entities, category_l1, category_l2, category_l3 FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY {_CONTENT_ORDER}) AS _rn
+  FROM ({R.CLEAN_FEED}) WHERE url IS NOT NULL
+) WHERE _rn = 1 AND url NOT IN (SELECT url FROM wh_content WHERE url IS NOT NULL)
+"""
+
+STAR_TRANSFORM_SQL = f"""
+SELECT 'dim_user' AS target, count(*) AS inserted FROM ({LOAD_DIM_USER_SQL})
+UNION ALL SELECT 'dim_location', count(*) FROM ({LOAD_DIM_LOCATION_SQL})
+UNION ALL SELECT 'dim_banner', count(*) FROM ({LOAD_DIM_BANNER_SQL})
+UNION ALL SELECT 'dim_content', count(*) FROM ({LOAD_DIM_CONTENT_SQL})
+UNION ALL SELECT 'fact_events', count(*) FROM ({LOAD_FACT_EVENTS_SQL})
+"""
+
+STAGING_REFRESH_SQL = f"""
+SELECT {", ".join(STAGING_COLUMNS)} FROM ({R.CLEAN_FEED})
+WHERE fetch_id = (SELECT max(fetch_id) FROM banner_feed)
+"""
+
+_FIRST_FETCH_FACTS = f"""
+SELECT s.fetch_id, CAST({R.parse_ts('s.issue_date')} AS DATE) AS event_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetch_id ASC, {R.FACT_ORDER}) AS _rn FROM ({R.CLEAN_FEED})
+  WHERE id IS NOT NULL AND id NOT IN (SELECT event_id FROM wh_events WHERE event_id IS NOT NULL)
+) s WHERE _rn = 1
+"""
+
+TOUCHED_PARTITIONS_SQL = f"""
+SELECT fetch_id, event_date, count(*) AS new_facts FROM ({_FIRST_FETCH_FACTS}) GROUP BY ALL
+"""
+
+LOAD_METRICS_SQL = f"""
+WITH s AS ({R.CLEAN_FEED}),
+users AS (
+  SELECT f, count(*) AS n FROM (SELECT unity_user_id, min(fetch_id) AS f FROM s WHERE unity_user_id IS NOT NULL
+    AND unity_user_id NOT IN (SELECT user_id FROM wh_users WHERE user_id IS NOT NULL) GROUP BY 1) GROUP BY f
+),
+locations AS (
+  SELECT f, count(*) AS n FROM (SELECT ip, min(fetch_id) AS f FROM s WHERE ip IS NOT NULL
+    AND ip NOT IN (SELECT ip_address FROM wh_locations WHERE ip_address IS NOT NULL) GROUP BY 1) GROUP BY f
+),
+banners AS (
+  SELECT f, count(*) AS n FROM (SELECT banner_name, banner_size, min(fetch_id) AS f FROM s p
+    WHERE banner_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM wh_banners b WHERE b.banner_name = p.banner_name
+      AND coalesce(b.banner_size, '') = coalesce(p.banner_size, '')) GROUP BY 1, 2) GROUP BY f
+),
+contents AS (
+  SELECT f, count(*) AS n FROM (SELECT url, min(fetch_id) AS f FROM s WHERE url IS NOT NULL
+    AND url NOT IN (SELECT url FROM wh_content WHERE url IS NOT NULL) GROUP BY 1) GROUP BY f
+),
+facts AS (SELECT fetch_id AS f, count(*) AS n FROM ({_FIRST_FETCH_FACTS}) GROUP BY 1),
+fetched AS (SELECT fetch_id AS f, count(*) AS n FROM banner_feed GROUP BY 1),
+calls AS (SELECT DISTINCT fetch_id FROM fetch_log)
+SELECT c.fetch_id, coalesce(fetched.n, 0) AS fetched, coalesce(fetched.n, 0) AS staged,
+       coalesce(users.n, 0) AS users, coalesce(locations.n, 0) AS locations, coalesce(banners.n, 0) AS banners,
+       coalesce(contents.n, 0) AS contents, coalesce(facts.n, 0) AS facts
+FROM calls c
+LEFT JOIN fetched ON fetched.f = c.fetch_id LEFT JOIN users ON users.f = c.fetch_id
+LEFT JOIN locations ON locations.f = c.fetch_id LEFT JOIN banners ON banners.f = c.fetch_id
+LEFT JOIN contents ON contents.f = c.fetch_id LEFT JOIN facts ON facts.f = c.fetch_id
+"""
+
+CALENDAR_EXTEND_SQL = f"""
+SELECT {R.calendar_columns('d')} FROM (
+  SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS d
+) WHERE {R.date_key('d')} NOT IN (SELECT time_sk FROM wh_calendar WHERE time_sk IS NOT NULL)
+"""

@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adstar.functions import strip_whitespace
 from adstar.operators.selection import least_row
+from adstar.plans import duckdb_rules as R
 from adstar.sources.tables import Tables
 
 
@@ -249,7 +251,7 @@ def entity_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_key = t.wh_events.groupBy("content_sk").agg(F.count(F.lit(1)).alias("events"))
     named = with_attributes(per_key, t.wh_content, "content_sk", ["entities"])
     pieces = F.array_distinct(F.filter(
-        F.transform(F.split(F.col("entities"), ","), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", "")),
+        F.transform(F.split(F.col("entities"), ","), lambda p: strip_whitespace(p)),
         lambda p: p != "",
     ))
     exploded = named.select("content_sk", "events", F.explode(pieces).alias("entity"))
@@ -346,3 +348,158 @@ def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"),
     ).agg(F.count(F.lit(1)).alias("active_users"))
     return counts.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size", "active_users")
+
+
+# -- reference SQL (DuckDB, over the same tables registered as views) ----------------------
+
+BANNER_UNIT_DAY_TOTALS_SQL = f"""
+SELECT b.banner_name, b.banner_size, f.unit_name, c.day_name,
+       count(*) AS events, sum(f.unit_value) AS total_unit_value
+FROM wh_events f
+LEFT JOIN {R.BANNERS} b ON f.banner_sk = b.banner_sk
+LEFT JOIN {R.CALENDAR} c ON f.time_sk = c.time_sk
+GROUP BY ALL
+"""
+
+DAILY_EVENT_COUNTS_SQL = """
+SELECT event_date, event_name, count(*) AS events, count(DISTINCT user_sk) AS users
+FROM wh_events GROUP BY ALL
+"""
+
+DWELL_BY_CATEGORY_SQL = f"""
+SELECT c.category_l1, c.category_l2, count(*) AS events,
+       sum(f.unit_value) AS total_seconds, avg(f.unit_value) AS avg_seconds
+FROM wh_events f LEFT JOIN {R.CONTENTS} c ON f.content_sk = c.content_sk
+WHERE f.unit_name = 'seconds'
+GROUP BY ALL
+"""
+
+GEO_ENGAGEMENT_SQL = f"""
+SELECT l.country, l.city, count(*) AS events, count(DISTINCT f.user_sk) AS users,
+       count(*) FILTER (WHERE f.event_name = 'click') AS clicks
+FROM wh_events f LEFT JOIN {R.LOCATIONS} l ON f.location_sk = l.location_sk
+GROUP BY ALL
+"""
+
+BANNER_SIZE_PERFORMANCE_SQL = f"""
+SELECT banner_size, impressions, clicks,
+       CASE WHEN impressions > 0 THEN clicks / impressions END AS ctr
+FROM (
+  SELECT b.banner_size,
+         count(*) FILTER (WHERE f.event_name = 'impression') AS impressions,
+         count(*) FILTER (WHERE f.event_name = 'click') AS clicks
+  FROM wh_events f LEFT JOIN {R.BANNERS} b ON f.banner_sk = b.banner_sk
+  GROUP BY ALL
+)
+"""
+
+USER_DAILY_ACTIVITY_SQL = """
+SELECT user_sk, event_date, count(*) AS events,
+       coalesce(sum(unit_value) FILTER (WHERE unit_name = 'seconds'), 0.0) AS dwell_seconds
+FROM wh_events WHERE user_sk IS NOT NULL GROUP BY ALL
+"""
+
+WEEKEND_VS_WEEKDAY_SQL = f"""
+SELECT c.is_weekend, f.unit_name, count(*) AS events, sum(f.unit_value) AS total_unit_value
+FROM wh_events f LEFT JOIN {R.CALENDAR} c ON f.time_sk = c.time_sk
+GROUP BY ALL
+"""
+
+TOP_BANNERS_PER_DAY_SQL = """
+WITH d AS (
+  SELECT event_date, banner_sk, count(*) AS events FROM wh_events
+  WHERE banner_sk IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL
+)
+SELECT event_date, CAST(rnk AS INTEGER) AS rank, banner_sk, events FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY events DESC, banner_sk ASC) AS rnk FROM d
+) WHERE rnk <= 3
+"""
+
+TOP_CONTENT_PER_CATEGORY_SQL = f"""
+WITH d AS (
+  SELECT c.category_l1, c.url, count(*) AS events
+  FROM wh_events f LEFT JOIN {R.CONTENTS} c ON f.content_sk = c.content_sk
+  WHERE f.content_sk IS NOT NULL GROUP BY ALL
+)
+SELECT category_l1, CAST(rnk AS INTEGER) AS rank, url, events FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_l1 ORDER BY events DESC, url ASC NULLS LAST) AS rnk FROM d
+) WHERE rnk <= 5
+"""
+
+SENTIMENT_ENGAGEMENT_SQL = f"""
+SELECT CASE WHEN c.sentiment IS NULL THEN 'unknown' WHEN c.sentiment < -0.2 THEN 'negative'
+            WHEN c.sentiment > 0.2 THEN 'positive' ELSE 'neutral' END AS band,
+       count(*) AS events,
+       count(*) FILTER (WHERE f.event_name = 'click') AS clicks,
+       avg(f.unit_value) FILTER (WHERE f.unit_name = 'seconds') AS avg_dwell
+FROM wh_events f LEFT JOIN {R.CONTENTS} c ON f.content_sk = c.content_sk
+GROUP BY ALL
+"""
+
+ELEMENT_CLICK_COUNTS_SQL = """
+SELECT banner_sk, element_id, count(*) AS clicks FROM wh_events WHERE event_name = 'click' GROUP BY ALL
+"""
+
+SCROLL_DEPTH_BY_CONTENT_SQL = """
+SELECT content_sk, count(*) AS events, max(unit_value) AS max_pixels, avg(unit_value) AS avg_pixels
+FROM wh_events
+WHERE unit_name = 'pixels' AND unit_value IS NOT NULL AND content_sk IS NOT NULL
+GROUP BY ALL
+"""
+
+HOURLY_EVENT_VOLUME_SQL = """
+SELECT dayname(CAST(event_timestamp AS DATE)) AS day_name, CAST(hour(event_timestamp) AS INTEGER) AS hour,
+       count(*) AS events
+FROM wh_events WHERE event_timestamp IS NOT NULL GROUP BY ALL
+"""
+
+ENTITY_MENTIONS_SQL = f"""
+WITH f AS (
+  SELECT f.content_sk,
+         list_distinct(list_filter(list_transform(string_split(c.entities, ','), lambda p: {R.strip('p')}),
+                                   lambda p: p <> '')) AS ents
+  FROM wh_events f LEFT JOIN {R.CONTENTS} c ON f.content_sk = c.content_sk
+)
+SELECT entity, count(*) AS events, count(DISTINCT content_sk) AS pages
+FROM (SELECT content_sk, unnest(ents) AS entity FROM f)
+GROUP BY entity
+"""
+
+MONTHLY_ROLLUP_SQL = f"""
+SELECT CASE WHEN grouping(c.month) = 0 THEN 'month' WHEN grouping(c.quarter) = 0 THEN 'quarter'
+            WHEN grouping(c.year) = 0 THEN 'year' ELSE 'all' END AS level,
+       c.year, c.quarter, c.month, count(*) AS events, sum(f.unit_value) AS total_unit_value
+FROM wh_events f JOIN {R.CALENDAR} c ON f.time_sk = c.time_sk
+GROUP BY ROLLUP (c.year, c.quarter, c.month)
+"""
+
+USER_FIRST_SEEN_SQL = """
+SELECT user_sk, min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen, count(*) AS events
+FROM wh_events WHERE user_sk IS NOT NULL GROUP BY user_sk HAVING min(event_timestamp) IS NOT NULL
+"""
+
+WEEKLY_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_sk, CAST(date_trunc('week', CAST(event_timestamp AS DATE)) AS DATE) AS week
+  FROM wh_events WHERE user_sk IS NOT NULL AND event_timestamp IS NOT NULL
+),
+c AS (SELECT user_sk, min(week) AS cohort_week FROM a GROUP BY user_sk),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST(datediff('day', c.cohort_week, a.week) // 7 AS INTEGER) AS week_offset,
+       s.cohort_size, count(*) AS active_users
+FROM a JOIN c USING (user_sk) JOIN s USING (cohort_week)
+GROUP BY ALL
+"""
+
+SESSIONIZE_USER_EVENTS_SQL = """
+WITH e AS (
+  SELECT user_sk, event_timestamp AS t FROM wh_events WHERE user_sk IS NOT NULL AND event_timestamp IS NOT NULL
+),
+g AS (
+  SELECT user_sk, t,
+         CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
+  FROM e WINDOW w AS (PARTITION BY user_sk ORDER BY t)
+),
+s AS (SELECT user_sk, t, sum(st) OVER (PARTITION BY user_sk ORDER BY t, st DESC ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_sk, min(t) AS session_start, max(t) AS session_end, count(*) AS events FROM s GROUP BY user_sk, sid
+"""
