@@ -54,6 +54,8 @@ _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _CASED_OR_NOT_RUNS = rf"([{_CASED}]+|[^{_CASED}]+)"
 
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# A decimal number without exponent whose fraction, if any, is all zeros.
+_INTEGRAL_TEXT = r"^[+-]?(\d+\.?0*|\.0+)\z"
 _FLOAT_TEXT = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\z"
 _TIMESTAMP_TEXT = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?\z"
 
@@ -126,32 +128,17 @@ def parse_long(text: Column | str) -> Column:
     """Lenient 64-bit integer: a decimal number whose exact value is whole and in range.
 
     ' 12 ', '12.0' and '1e3' give 12, 12 and 1000; '12.5', '0x1F', '' and overflow
-    give null.  The value is assembled from the digits, never through floating
-    point, so ids above 2^53 stay exact.
+    give null.  Plain and '.0'-style integers are cast from their digits, so ids
+    above 2^53 stay exact; only the rare exponent form goes through a
+    decimal(38,18), which is exact for up to 18 fraction digits.
     """
     s = strip_whitespace(text)
-    valid = s.rlike(_DECIMAL_TEXT)
-    sign = F.when(F.substring(s, 1, 1) == "-", F.lit("-")).otherwise(F.lit(""))
-    int_digits = F.regexp_extract(s, r"^[+-]?(\d*)", 1)
-    frac_digits = F.regexp_extract(s, r"^[+-]?\d*\.?(\d*)", 1)
-    exp_text = F.regexp_extract(s, r"[eE]([+-]?\d+)\z", 1)
-    # An exponent too long for an int leaves the value null.
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
-    digits = F.concat(int_digits, frac_digits)
-    # Value = digits * 10^(exponent - len(frac)); drop = digits to remove on the right.
-    drop = F.length(frac_digits) - exponent
-    n = F.length(digits)
-    dropped = F.when(drop >= n, digits).otherwise(F.substring(digits, F.greatest(n - drop + 1, F.lit(1)), n))
-    kept = F.when(drop >= n, F.lit("0")).otherwise(F.substring(digits, 1, n - F.greatest(drop, F.lit(0))))
-    all_zero = dropped.rlike(r"^0*\z")
-    kept_nonzero = kept.rlike("[1-9]")
-    # A large positive exponent on a non-zero value overflows 64 bits anyway.
-    scaled = F.when(drop >= 0, kept).when(
-        (-drop <= 20) | ~kept_nonzero,
-        F.concat(kept, F.repeat(F.lit("0"), F.least(-drop, F.lit(20)))),
-    )
-    value = F.concat(sign, scaled).try_cast("bigint")
-    return F.when(valid & ((drop <= 0) | all_zero), value)
+    integral = s.rlike(_INTEGRAL_TEXT)
+    digits = F.regexp_extract(s, r"^([+-]?\d*)", 1)
+    whole = F.when(digits.rlike(r"\d"), digits).otherwise(F.lit("0")).try_cast("bigint")
+    d = s.try_cast("decimal(38,18)")
+    scientific = F.when(s.rlike(_DECIMAL_TEXT) & (d == F.floor(d)), d.try_cast("bigint"))
+    return F.when(integral, whole).otherwise(scientific)
 
 
 def parse_double(text: Column | str) -> Column:

@@ -8,6 +8,7 @@ scan and nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adstar import schemas
 
@@ -19,9 +20,29 @@ TABLE_SCHEMAS = {
 }
 
 
+# Tables whose rows feed per-row cleaning and parsing, the costly part of every load.
+ROW_HEAVY = ("banner_feed", "landing_files")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the scan has fewer splits than slots.
+
+    A feed stored as a few large row groups is read by a few tasks, which would
+    then clean every row alone.  The check reads only file metadata; a large
+    input already has more splits than slots and is left as it is, so no
+    shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        # Hash of the whole row: deterministic on retry, and no sort as round-robin needs.
+        return df.repartition(slots, F.xxhash64(*df.columns))
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of tables with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in ROW_HEAVY else df
 
 
 class Tables:

@@ -32,8 +32,8 @@ from adstar.operators.loading import plan_load, write_load
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
 from adstar.sources.warehouse import Warehouse
 
-# Files processed in one micro-batch; small batches keep the arrival order fine-grained.
-DEFAULT_FILES_PER_TRIGGER = 50
+# Files per micro-batch: bounds the work of one batch; order within a batch is by arrival time, then name.
+DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def relative_name(file_path: Column, landing_dir: str) -> Column:
