@@ -44,6 +44,15 @@ def _count_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _observed_rows(obs: Observation) -> int:
+    """Rows counted during a finished write.  A write of no rows may run no task and
+    report no metrics at all; it wrote nothing."""
+    try:
+        return int(obs.get["rows"])
+    except Exception:
+        return 0
+
+
 class Warehouse:
     """The seven tables of the star schema under ``root``."""
 
@@ -97,7 +106,7 @@ class Warehouse:
             self._write_facts(out, "append")
         else:
             out.write.mode("append").parquet(self.path(table))
-        return int(obs.get["rows"])
+        return _observed_rows(obs)
 
     def append_facts(self, facts: DataFrame) -> int:
         return self.append("fact_events", facts)
@@ -115,7 +124,7 @@ class Warehouse:
         """Replace the staging table with one cleaned batch; returns its row count."""
         out, obs = _count_rows(staged.select(*schemas.STAGING_COLUMNS), "staging")
         out.write.mode("overwrite").parquet(self.path("staging_raw_events"))
-        return int(obs.get["rows"])
+        return _observed_rows(obs)
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Replace a whole table with ``rows``, which may be derived from the table itself.
