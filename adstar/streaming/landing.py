@@ -62,14 +62,15 @@ def landing_stream(
     )
 
 
+QUARANTINE_SCHEMA = "file_name string, landed_at timestamp, reason string"
+
+
 def _quarantine(files: DataFrame, path: str, spark: SparkSession) -> None:
+    """Append the batch's unparseable files to the quarantine table, each file once."""
+    spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("ignore").parquet(path)
+    seen = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(F.col("file_name").alias("_seen"))
     bad = quarantined_payloads(files, keep=("file_name", "landed_at"))
-    try:
-        seen = spark.read.schema("file_name string, landed_at timestamp, reason string").parquet(path)
-        bad = bad.join(seen.select(F.col("file_name").alias("_seen")), F.col("file_name") == F.col("_seen"), "left_anti")
-    except Exception:
-        pass
-    bad.write.mode("append").parquet(path)
+    bad.join(seen, F.col("file_name") == F.col("_seen"), "left_anti").write.mode("append").parquet(path)
 
 
 def load_landed_files(files: DataFrame, warehouse: Warehouse, quarantine_path: str, on_error: str = "null") -> None:
