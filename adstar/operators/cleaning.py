@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adstar import schemas
+from adstar.sources.tables import spread
 from adstar.functions import (
     banner_name, banner_size, category_levels, event_unit, parse_double, parse_long,
     standardize_city, standardize_country,
@@ -61,7 +62,7 @@ def clean_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schemas.RAW_EVENT.fields
     ]
-    full = raw.select(*fields, *keep)
+    full = spread(raw.select(*fields, *keep))
     return full.select(*staging_columns(full), *keep)
 
 

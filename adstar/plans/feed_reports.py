@@ -23,7 +23,7 @@ from adstar.plans import duckdb_rules as R
 from adstar.schemas import STAGING_COLUMNS
 from adstar.session import scratch_dir
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
-from adstar.sources.tables import Tables
+from adstar.sources.tables import Tables, spread
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -68,7 +68,8 @@ def fetch_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch, counts of null and junk ids, repeats, bad timestamps, off-calendar days, null keys."""
     t = Tables(spark, tables_dir)
-    feed = t.banner_feed.select(
+    feed = spread(t.banner_feed.select("fetch_id", "id", "issue_date", "unity_user_id", "ip", "url", "banner_id"))
+    feed = feed.select(
         "fetch_id", "id", "issue_date", "unity_user_id", "ip", "url", "banner_id",
         parse_long("id").alias("_pid"),
         parse_event_timestamp("issue_date").alias("_ts"),
@@ -97,7 +98,7 @@ def bad_events(feed: DataFrame) -> DataFrame:
         F.when(parse_long("id").isNull(), F.lit("bad_id"))
         .when(timestamp_malformed("issue_date"), F.lit("bad_timestamp"))
     )
-    rows = feed.select("fetch_id", "id", "issue_date", reason.alias("reason"))
+    rows = spread(feed.select("fetch_id", "id", "issue_date")).select("fetch_id", "id", "issue_date", reason.alias("reason"))
     return rows.where(F.col("reason").isNotNull())
 
 
@@ -126,7 +127,8 @@ def conflicting_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch, its distinct ids, those seen in an earlier fetch or in the fact history, and fresh ones."""
     t = Tables(spark, tables_dir)
-    pairs = t.banner_feed.select("fetch_id", parse_long("id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    pairs = spread(t.banner_feed.select("fetch_id", "id")).select("fetch_id", parse_long("id").alias("id"))
+    pairs = pairs.where(F.col("id").isNotNull()).distinct()
     first = pairs.groupBy(F.col("id").alias("_fid")).agg(F.min("fetch_id").alias("_first"))
     history = t.wh_events.select(F.col("event_id").alias("_hid")).distinct().withColumn("_in_history", F.lit(True))
     flagged = pairs.join(first, F.col("id") == F.col("_fid")).join(history, F.col("id") == F.col("_hid"), "left")
@@ -142,7 +144,8 @@ def replay_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch, timed events, those fetched more than a day after they happened, and the largest lag."""
-    feed = Tables(spark, tables_dir).banner_feed.select("fetch_id", "fetched_at", parse_event_timestamp("issue_date").alias("_ts"))
+    feed = spread(Tables(spark, tables_dir).banner_feed.select("fetch_id", "fetched_at", "issue_date"))
+    feed = feed.select("fetch_id", "fetched_at", parse_event_timestamp("issue_date").alias("_ts"))
     lag = _micros_between("_ts", "fetched_at")
     return feed.groupBy("fetch_id").agg(
         F.count("_ts").alias("timed"),
@@ -154,7 +157,8 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exclude_loaded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed ids not yet in the fact history, with how many copies and fetches brought each."""
     t = Tables(spark, tables_dir)
-    ids = t.banner_feed.select("fetch_id", parse_long("id").alias("event_id")).where(F.col("event_id").isNotNull())
+    ids = spread(t.banner_feed.select("fetch_id", "id")).select("fetch_id", parse_long("id").alias("event_id"))
+    ids = ids.where(F.col("event_id").isNotNull())
     per_id = ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("fetch_id").alias("fetches"))
     loaded = t.wh_events.select(F.col("event_id").alias("_loaded"))
     return per_id.join(loaded, F.col("event_id") == F.col("_loaded"), "left_anti")
@@ -215,13 +219,14 @@ def top_feed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("ip").alias("kind"), F.col("ip").alias("natural_key")),
         F.struct(F.lit("url").alias("kind"), F.col("url").alias("natural_key")),
     )
-    keys = feed.select(F.inline(kinds)).where(F.col("natural_key").isNotNull())
-    counts = keys.groupBy("kind", "natural_key").agg(F.count(F.lit(1)).alias("rows"))
+    # Null values are counted too, so the counts of one kind add up to every feed row.
+    counts = feed.select(F.inline(kinds)).groupBy("kind", "natural_key").agg(F.count(F.lit(1)).alias("rows"))
+    totals = counts.groupBy(F.col("kind").alias("_kind")).agg(F.sum("rows").alias("_total"))
     w = Window.partitionBy("kind").orderBy(F.col("rows").desc(), F.col("natural_key").asc())
-    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
-    # The total is one row; joining it on a constant key keeps the plan an equi-join.
-    total = feed.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    top = top.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    named = counts.where(F.col("natural_key").isNotNull())
+    top = named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
+    # One row per kind: a bounded broadcast.
+    top = top.join(F.broadcast(totals), F.col("kind") == F.col("_kind"))
     return top.select("kind", "rank", "natural_key", "rows", (F.col("rows") / F.col("_total")).alias("share"))
 
 

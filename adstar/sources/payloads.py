@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adstar.schemas import RAW_EVENT, RAW_FIELDS
+from adstar.sources.tables import spread
 
 PAYLOAD = T.ArrayType(RAW_EVENT)
 
@@ -34,7 +35,7 @@ def explode_payloads(files: DataFrame, body: str = "body", keep: tuple[str, ...]
     ``'[]'`` and invalid payloads give no rows.  The explode runs per row, so a
     large payload never has to meet other payloads in one task.
     """
-    parsed = files.select(*keep, F.explode(parse_payload(body)).alias("_event"))
+    parsed = spread(files.select(*keep, body)).select(*keep, F.explode(parse_payload(body)).alias("_event"))
     return parsed.select(*keep, *[F.col("_event")[f].alias(f) for f in RAW_FIELDS])
 
 

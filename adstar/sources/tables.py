@@ -20,18 +20,18 @@ TABLE_SCHEMAS = {
 }
 
 
-# Tables whose rows feed per-row cleaning and parsing, the costly part of every load.
-ROW_HEAVY = ("banner_feed", "landing_files")
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the scan has fewer splits than slots.
+    """Spread rows over all task slots when the input has fewer partitions than slots.
 
     A feed stored as a few large row groups is read by a few tasks, which would
-    then clean every row alone.  The check reads only file metadata; a large
-    input already has more splits than slots and is left as it is, so no
-    shuffle is added at scale.
+    then clean or parse every row alone.  Call it on the projected columns just
+    before per-row work, so column pruning still reaches the scan.  The check
+    reads only file metadata; a large input already has more splits than slots
+    and is left as it is, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        # A stream's micro-batches are planned by the streaming engine.
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         # Hash of the whole row: deterministic on retry, and no sort as round-robin needs.
@@ -41,8 +41,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of tables with its declared schema."""
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in ROW_HEAVY else df
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
