@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from adstar.operators.dimensions import BANNER, CONTENT, DIMENSIONS, LOCATION, USER, new_members
 from adstar.operators.facts import new_facts
+from adstar.session import materialize
 from adstar.sources.warehouse import LoadError, Warehouse
 
 TARGETS = ("dim_user", "dim_location", "dim_banner", "dim_content", "fact_events")
@@ -84,7 +85,7 @@ def write_load(warehouse: Warehouse, plan: LoadPlan) -> LoadResult:
     written: dict[str, DataFrame] = {}
     for target, rows in plan.frames().items():
         try:
-            frozen = rows.checkpoint(eager=True)
+            frozen = materialize(rows, f"load_{target}")
             written[target] = frozen
             if "_batch" in frozen.columns:
                 per_batch[target] = frozen.groupBy("_batch").agg(F.count(F.lit(1)).alias("rows"))

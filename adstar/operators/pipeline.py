@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from adstar.functions import CALENDAR_END, CALENDAR_START, calendar_rows, date_spine
 from adstar.operators.cleaning import clean_events
 from adstar.operators.loading import TARGETS, LoadError, LoadResult, latest_batch, plan_load, write_load
+from adstar.session import materialize
 from adstar.sources.warehouse import Warehouse
 
 METRIC_COLUMNS = {
@@ -40,7 +41,7 @@ def fill_calendar(warehouse: Warehouse, start: dt.date = CALENDAR_START, end: dt
     spark = warehouse.spark
     existing = warehouse.read("dim_time").select(F.col("time_sk").alias("_have"))
     days = calendar_rows(date_spine(spark, start, end))
-    new = days.join(existing, F.col("time_sk") == F.col("_have"), "left_anti").checkpoint(eager=True)
+    new = materialize(days.join(existing, F.col("time_sk") == F.col("_have"), "left_anti"), "calendar_days")
     warehouse.append("dim_time", new)
     return new
 
@@ -98,7 +99,7 @@ def load_fetches(
     if sequential:
         return _load_fetches_one_by_one(warehouse, feed, batch_column, on_error)
     # Clean once and materialize: the five plans below all read the cleaned rows.
-    staged = clean_events(feed, keep=(batch_column,)).checkpoint(eager=True)
+    staged = materialize(clean_events(feed, keep=(batch_column,)), "cleaned_feed")
     warehouse.overwrite_staging(latest_batch(staged, batch_column))
     plan = plan_replay(staged, warehouse.tables(), batch_column, on_error)
     result = write_load(warehouse, plan)

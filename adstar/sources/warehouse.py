@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adstar import schemas
+from adstar.session import materialize
 
 FACT_SORT = ("event_date", "user_sk", "content_sk", "banner_sk")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -136,7 +137,7 @@ class Warehouse:
         key = schemas.REQUIRED_KEYS.get(table)
         if key:
             out = require_not_null(out, [key], table)
-        out = out.checkpoint(eager=True)
+        out = materialize(out, f"replace_{table}")
         n = out.count()
         if table == "fact_events":
             self._write_facts(out, "overwrite")
@@ -151,7 +152,7 @@ class Warehouse:
         ends up without rows is emptied.  Other days are not touched.
         """
         cols = list(schemas.FACT_COLUMNS)
-        out = require_not_null(rows.select(*cols), ["event_id"], "fact_events").checkpoint(eager=True)
+        out = materialize(require_not_null(rows.select(*cols), ["event_id"], "fact_events"), "fact_days")
         n = out.count()
         # Days that end up empty are found before any file changes.  The list is
         # partition metadata: at most one row per calendar day.

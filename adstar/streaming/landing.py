@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adstar.functions import parse_event_timestamp, parse_long
 from adstar.operators.cleaning import clean_events
 from adstar.operators.loading import plan_load, write_load
+from adstar.session import materialize
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
 from adstar.sources.warehouse import Warehouse
 
@@ -78,7 +79,7 @@ def load_landed_files(files: DataFrame, warehouse: Warehouse, quarantine_path: s
     spark = warehouse.spark
     _quarantine(files, quarantine_path, spark)
     events = explode_payloads(files, keep=("file_name", "landed_at"))
-    staged = clean_events(events, keep=("file_name", "landed_at")).checkpoint(eager=True)
+    staged = materialize(clean_events(events, keep=("file_name", "landed_at")), "landed_batch")
     if staged.isEmpty():
         return
     last = staged.agg(F.max(F.struct("landed_at", "file_name")).alias("_last"))
@@ -162,7 +163,7 @@ def stream_dedupe_events(
             emitted = spark.read.schema("id bigint, first_file string").parquet(emitted_path)
         except Exception:
             emitted = None
-        events = landed_events(batch).where(F.col("parsed_id").isNotNull()).checkpoint(eager=True)
+        events = materialize(landed_events(batch).where(F.col("parsed_id").isNotNull()), "landed_ids")
         first = events.groupBy(F.col("parsed_id").alias("id")).agg(
             F.min(F.struct("landed_at", "file_name"))["file_name"].alias("first_file"),
         )
