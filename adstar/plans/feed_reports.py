@@ -264,6 +264,11 @@ def payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_payloads(files)
 
 
+def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files the loader rejects, with the reason: empty, not a JSON array, or not all objects."""
+    return quarantined_payloads(Tables(spark, tables_dir).landing_files)
+
+
 # -- reference SQL (DuckDB, over the same tables registered as views) ----------------------
 
 _TS = R.parse_ts("issue_date")

@@ -43,3 +43,29 @@ def test_every_landed_file_is_parsed_or_quarantined(spark, data_root):
     quarantined = quarantined_payloads(files).select("file_name")
     assert parsed.intersect(quarantined).count() == 0
     assert parsed.union(quarantined).distinct().count() == files.select("file_name").distinct().count()
+
+
+def _brute_force_reason(body):
+    import json
+    if body is None or body.strip() == "":
+        return "empty"
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return "not_a_json_array"
+    if not isinstance(value, list):
+        return "not_a_json_array"
+    if not all(isinstance(v, dict) for v in value):
+        return "not_an_array_of_objects"
+    return None
+
+
+def test_landing_quarantine_matches_a_json_parser(spark, data_root):
+    from adstar.plans.feed_reports import landing_quarantine
+
+    for folder in ("odd", "sf0.01"):
+        tables_dir = os.path.join(data_root, folder)
+        files = Tables(spark, tables_dir).landing_files.collect()
+        want = sorted((f.file_name, r) for f in files if (r := _brute_force_reason(f.body)) is not None)
+        got = sorted(tuple(r) for r in landing_quarantine(spark, tables_dir).collect())
+        assert got == want
