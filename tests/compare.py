@@ -54,9 +54,9 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> int:
     ref_cols, ref_rows = duckdb_result(tables_dir, sql)
     assert ref_cols == cols, f"columns differ: {cols} vs {ref_cols}"
     want = [tuple(_norm(v) for v in r) for r in ref_rows]
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs SQL {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
     for g, w in zip(got, want):
-        assert all(_close(a, b) for a, b in zip(g, w)), f"rows differ:\n spark     {g}\n reference {w}"
+        assert all(_close(a, b) for a, b in zip(g, w)), f"rows differ:\n spark     {g}\n sql       {w}"
     return len(got)
