@@ -72,18 +72,28 @@ def _required_natural(spec: DimensionSpec) -> list[str]:
     return [c for c in spec.natural if c not in spec.null_as_empty]
 
 
-def candidates(staged: DataFrame, spec: DimensionSpec, batch_order: list[Column | str] | None = None) -> DataFrame:
+def candidates(
+    staged: DataFrame, spec: DimensionSpec, batch_order: list[Column | str] | None = None, dedupe: bool = True,
+) -> DataFrame:
     """One candidate row per natural key of the batch, with its attributes and first batch.
 
     With ``batch_order`` (for several batches at once), the first batch that
     brings a key fixes it: the key's rows are ordered by batch first, then by
     the lowest id (nulls last) and the spec's preference.  The result carries
     that batch in ``_batch``.
+
+    ``dedupe=False`` keeps every distinct attribute set of a new key instead,
+    which stores one key several times; it exists to reproduce tables loaded
+    that way, and is valid for a single batch only.
     """
     rows = staged
     for c in _required_natural(spec):
         rows = rows.where(F.col(c).isNotNull())
     natural = list(spec.natural)
+    if not dedupe:
+        if batch_order is not None:
+            raise ValueError("dedupe=False loads one batch at a time")
+        return rows.select(*natural, *spec.attributes).distinct()
     batch = [] if batch_order is None else [F.col(b) if isinstance(b, str) else b for b in batch_order]
     if batch:
         rows = rows.withColumn("_batch", F.struct(*batch) if len(batch) > 1 else batch[0])
@@ -101,12 +111,13 @@ def new_members(
     existing: DataFrame,
     spec: DimensionSpec,
     batch_order: list[Column | str] | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Dimension rows to insert: batch keys the dimension does not hold yet.
 
     Output columns are the dimension's, plus ``_batch`` when ``batch_order`` is given.
     """
-    cand = candidates(staged, spec, batch_order).alias("c")
+    cand = candidates(staged, spec, batch_order, dedupe).alias("c")
     dim = existing.alias("d")
     cond = None
     for s_col, d_col in spec.natural.items():

@@ -91,10 +91,20 @@ def new_facts(
     calendar: DataFrame,
     batch_order: list[Column | str] | None = None,
     on_error: str = "null",
+    dedupe: bool = True,
 ) -> DataFrame:
-    """Fact rows to insert: unseen ids, one row per id, with computed keys."""
-    chosen = exclude_loaded(chosen_events(staged, batch_order), facts)
-    return fact_rows(chosen, calendar, on_error)
+    """Fact rows to insert: unseen ids, one row per id, with computed keys.
+
+    ``dedupe=False`` inserts every staged row of an unseen id, repeats included,
+    to reproduce tables loaded that way; it is valid for a single batch only.
+    """
+    if dedupe:
+        rows = chosen_events(staged, batch_order)
+    elif batch_order is not None:
+        raise ValueError("dedupe=False loads one batch at a time")
+    else:
+        rows = staged.where(F.col("id").isNotNull())
+    return fact_rows(exclude_loaded(rows, facts), calendar, on_error)
 
 
 def malformed_new_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:

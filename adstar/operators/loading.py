@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstar.operators.dimensions import BANNER, CONTENT, DIMENSIONS, LOCATION, USER, new_members
+from adstar.operators.dimensions import BANNER, CONTENT, LOCATION, USER, new_members
 from adstar.operators.facts import new_facts
 from adstar.session import materialize
 from adstar.sources.warehouse import LoadError, Warehouse
@@ -44,24 +44,24 @@ class LoadPlan:
         return {t: getattr(self, t) for t in TARGETS}
 
 
-def plan_dimensions(staged: DataFrame, tables: dict[str, DataFrame], batch_order=None) -> dict[str, DataFrame]:
-    """New members of the four hash-keyed dimensions."""
-    return {spec.table: new_members(staged, tables[spec.table], spec, batch_order) for spec in DIMENSIONS}
-
-
 def plan_load(
     staged: DataFrame,
     tables: dict[str, DataFrame],
     batch_order: list[Column | str] | None = None,
     on_error: str = "null",
+    dedupe: bool = True,
 ) -> LoadPlan:
-    """What loading ``staged`` on top of ``tables`` inserts into each target."""
+    """What loading ``staged`` on top of ``tables`` inserts into each target.
+
+    ``dedupe=False`` reproduces loads that insert a key once per attribute set
+    and an event once per staged copy (one batch at a time).
+    """
     return LoadPlan(
-        dim_user=new_members(staged, tables["dim_user"], USER, batch_order),
-        dim_location=new_members(staged, tables["dim_location"], LOCATION, batch_order),
-        dim_banner=new_members(staged, tables["dim_banner"], BANNER, batch_order),
-        dim_content=new_members(staged, tables["dim_content"], CONTENT, batch_order),
-        fact_events=new_facts(staged, tables["fact_events"], tables["dim_time"], batch_order, on_error),
+        dim_user=new_members(staged, tables["dim_user"], USER, batch_order, dedupe),
+        dim_location=new_members(staged, tables["dim_location"], LOCATION, batch_order, dedupe),
+        dim_banner=new_members(staged, tables["dim_banner"], BANNER, batch_order, dedupe),
+        dim_content=new_members(staged, tables["dim_content"], CONTENT, batch_order, dedupe),
+        fact_events=new_facts(staged, tables["fact_events"], tables["dim_time"], batch_order, on_error, dedupe),
     )
 
 

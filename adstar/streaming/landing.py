@@ -45,17 +45,24 @@ def relative_name(file_path: Column, landing_dir: str) -> Column:
 
 def landing_stream(
     spark: SparkSession, landing_dir: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Stream of landed files: ``file_name`` (relative), ``landed_at`` (modification time), ``body``."""
-    raw = (
+    """Stream of landed files: ``file_name`` (relative), ``landed_at`` (modification time), ``body``.
+
+    With ``archive_dir``, the file source moves consumed files there once a later
+    micro-batch has committed, keeping the landing folder small.
+    """
+    reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
         # Files are processed in arrival order; none is too old to be picked up.
         .option("maxFileAge", "36500d")
-        .load(landing_dir)
     )
+    if archive_dir is not None:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    raw = reader.load(landing_dir)
     return raw.select(
         relative_name(F.col("_metadata.file_path"), landing_dir).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -98,9 +105,13 @@ def stream_landing_files(
     quarantine_path: str,
     available_now: bool = True,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    archive_dir: str | None = None,
 ) -> StreamingQuery:
-    """Start loading landed files into the warehouse; progress lives in ``checkpoint_dir``."""
-    files = landing_stream(spark, landing_dir, files_per_trigger)
+    """Start loading landed files into the warehouse; progress lives in ``checkpoint_dir``.
+
+    ``archive_dir`` moves consumed files out of the landing folder.
+    """
+    files = landing_stream(spark, landing_dir, files_per_trigger, archive_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         load_landed_files(batch, warehouse, quarantine_path)

@@ -137,3 +137,7 @@ def test_calendar(spark):
     assert tuple(rows[0]) == (20240229, dt.date(2024, 2, 29), 2024, 1, 2, "February", 29, 5, "Thursday", False)
     assert tuple(rows[1]) == (20250803, dt.date(2025, 8, 3), 2025, 3, 8, "August", 3, 1, "Sunday", True)
     assert df.select(date_key("d").alias("k")).first().k == 20240229
+
+
+def test_other_hash_keeps_nulls_null(spark):
+    assert one_column(spark, ["u1", None], lambda c: surrogate_key(c, F.xxhash64))[1] is None

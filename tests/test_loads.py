@@ -143,3 +143,22 @@ def test_fact_repair_rewrites_only_affected_days(spark):
     wh.rewrite_fact_days(rows, days)
     assert sorted((r[0], r[7]) for r in table_rows(wh, "fact_events")) == [(1, "a"), (2, "c"), (3, "d")]
     assert {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)} == stamp
+
+
+def test_without_dedupe_keys_repeat_as_loaded_before(spark):
+    # Made-up events: a new IP with two cities, and one id staged twice.
+    rows = [
+        {"id": "1", "ip": "198.51.100.7", "city": "nyc", "issue_date": "2025-01-01 10:00:00"},
+        {"id": "2", "ip": "198.51.100.7", "city": "la", "issue_date": "2025-01-01 11:00:00"},
+        {"id": "3", "element_id": "a", "issue_date": "2025-01-01 12:00:00"},
+        {"id": "3", "element_id": "b", "issue_date": "2025-01-01 12:00:00"},
+    ]
+    from adstar.operators.cleaning import clean_events
+    from adstar.operators.loading import plan_load
+
+    staged = clean_events(feed(spark, rows))
+    wh = empty_warehouse(spark)
+    deduped = plan_load(staged, wh.tables())
+    repeated = plan_load(staged, wh.tables(), dedupe=False)
+    assert deduped.dim_location.count() == 1 and repeated.dim_location.count() == 2
+    assert deduped.fact_events.count() == 3 and repeated.fact_events.count() == 4
