@@ -23,7 +23,7 @@ from adstar.plans import duckdb_rules as R
 from adstar.schemas import STAGING_COLUMNS
 from adstar.session import scratch_dir
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
-from adstar.sources.tables import Tables, spread
+from adstar.sources.tables import Tables
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -68,8 +68,7 @@ def fetch_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch, counts of null and junk ids, repeats, bad timestamps, off-calendar days, null keys."""
     t = Tables(spark, tables_dir)
-    feed = spread(t.banner_feed.select("fetch_id", "id", "issue_date", "unity_user_id", "ip", "url", "banner_id"))
-    feed = feed.select(
+    feed = t.banner_feed.select(
         "fetch_id", "id", "issue_date", "unity_user_id", "ip", "url", "banner_id",
         parse_long("id").alias("_pid"),
         parse_event_timestamp("issue_date").alias("_ts"),
@@ -98,7 +97,7 @@ def bad_events(feed: DataFrame) -> DataFrame:
         F.when(parse_long("id").isNull(), F.lit("bad_id"))
         .when(timestamp_malformed("issue_date"), F.lit("bad_timestamp"))
     )
-    rows = spread(feed.select("fetch_id", "id", "issue_date")).select("fetch_id", "id", "issue_date", reason.alias("reason"))
+    rows = feed.select("fetch_id", "id", "issue_date", reason.alias("reason"))
     return rows.where(F.col("reason").isNotNull())
 
 
@@ -127,7 +126,7 @@ def conflicting_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch, its distinct ids, those seen in an earlier fetch or in the fact history, and fresh ones."""
     t = Tables(spark, tables_dir)
-    pairs = spread(t.banner_feed.select("fetch_id", "id")).select("fetch_id", parse_long("id").alias("id"))
+    pairs = t.banner_feed.select("fetch_id", parse_long("id").alias("id"))
     pairs = pairs.where(F.col("id").isNotNull()).distinct()
     first = pairs.groupBy(F.col("id").alias("_fid")).agg(F.min("fetch_id").alias("_first"))
     history = t.wh_events.select(F.col("event_id").alias("_hid")).distinct().withColumn("_in_history", F.lit(True))
@@ -144,7 +143,7 @@ def replay_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch, timed events, those fetched more than a day after they happened, and the largest lag."""
-    feed = spread(Tables(spark, tables_dir).banner_feed.select("fetch_id", "fetched_at", "issue_date"))
+    feed = Tables(spark, tables_dir).banner_feed
     feed = feed.select("fetch_id", "fetched_at", parse_event_timestamp("issue_date").alias("_ts"))
     lag = _micros_between("_ts", "fetched_at")
     return feed.groupBy("fetch_id").agg(
@@ -157,7 +156,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exclude_loaded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed ids not yet in the fact history, with how many copies and fetches brought each."""
     t = Tables(spark, tables_dir)
-    ids = spread(t.banner_feed.select("fetch_id", "id")).select("fetch_id", parse_long("id").alias("event_id"))
+    ids = t.banner_feed.select("fetch_id", parse_long("id").alias("event_id"))
     ids = ids.where(F.col("event_id").isNotNull())
     per_id = ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("fetch_id").alias("fetches"))
     loaded = t.wh_events.select(F.col("event_id").alias("_loaded"))

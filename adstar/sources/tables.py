@@ -8,7 +8,6 @@ scan and nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adstar import schemas
 
@@ -20,28 +19,34 @@ TABLE_SCHEMAS = {
 }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input has fewer partitions than slots.
+# Tables whose rows feed per-row cleaning and parsing, the costly part of every load.
+ROW_HEAVY = ("banner_feed", "landing_files")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread the rows of a plain scan over all task slots when it has fewer splits than slots.
 
     A feed stored as a few large row groups is read by a few tasks, which would
-    then clean or parse every row alone.  Call it on the projected columns just
-    before per-row work, so column pruning still reaches the scan.  The check
-    reads only file metadata; a large input already has more splits than slots
-    and is left as it is, so no shuffle is added at scale.
+    then clean or parse every row alone.  Only call it on a plain file scan: the
+    split count is then read from file metadata without running anything.  A
+    large input already has more splits than slots and is returned unchanged,
+    so no shuffle is added at scale.  The round-robin repartition names no
+    column, so column pruning still reaches the scan, and Spark sorts each
+    input partition first, which keeps a retried task's output identical.
     """
-    if df.isStreaming:
+    if scan.isStreaming:
         # A stream's micro-batches are planned by the streaming engine.
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        # Hash of the whole row: deterministic on retry, and no sort as round-robin needs.
-        return df.repartition(slots, F.xxhash64(*df.columns))
-    return df
+        return scan
+    slots = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < slots:
+        return scan.repartition(slots)
+    return scan
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of tables with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in ROW_HEAVY else df
 
 
 class Tables:

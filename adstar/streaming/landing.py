@@ -31,6 +31,7 @@ from adstar.operators.cleaning import clean_events
 from adstar.operators.loading import plan_load, write_load
 from adstar.session import materialize
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
+from adstar.sources.tables import spread
 from adstar.sources.warehouse import Warehouse
 
 # Files per micro-batch: bounds the work of one batch; order within a batch is by arrival time, then name.
@@ -84,6 +85,7 @@ def _quarantine(files: DataFrame, path: str, spark: SparkSession) -> None:
 def load_landed_files(files: DataFrame, warehouse: Warehouse, quarantine_path: str, on_error: str = "null") -> None:
     """Load a set of landed files into the warehouse, earliest file first for each key."""
     spark = warehouse.spark
+    files = spread(files)
     _quarantine(files, quarantine_path, spark)
     events = explode_payloads(files, keep=("file_name", "landed_at"))
     staged = materialize(clean_events(events, keep=("file_name", "landed_at")), "landed_batch")
@@ -174,7 +176,7 @@ def stream_dedupe_events(
             emitted = spark.read.schema("id bigint, first_file string").parquet(emitted_path)
         except Exception:
             emitted = None
-        events = materialize(landed_events(batch).where(F.col("parsed_id").isNotNull()), "landed_ids")
+        events = materialize(landed_events(spread(batch)).where(F.col("parsed_id").isNotNull()), "landed_ids")
         first = events.groupBy(F.col("parsed_id").alias("id")).agg(
             F.min(F.struct("landed_at", "file_name"))["file_name"].alias("first_file"),
         )
