@@ -3,6 +3,7 @@
 ``run_batch`` is the unit of work of the incremental pipeline: an empty batch
 changes nothing; otherwise the batch is cleaned, replaces the staging table,
 and is read back from staging (so cleaning runs once) before the five inserts.
+``run_pipeline`` puts the extract step of payload files in front of it.
 
 ``load_fetches`` replays a feed of many fetches.  By default it plans all
 fetches at once (``plan_load`` with the fetch id as batch order), which gives
@@ -22,6 +23,7 @@ from adstar.functions import CALENDAR_END, CALENDAR_START, calendar_rows, date_s
 from adstar.operators.cleaning import clean_events
 from adstar.operators.loading import TARGETS, LoadError, LoadResult, latest_batch, plan_load, write_load
 from adstar.session import materialize
+from adstar.sources.payloads import explode_payloads, quarantined_payloads, read_payload_files
 from adstar.sources.warehouse import Warehouse
 
 METRIC_COLUMNS = {
@@ -59,6 +61,31 @@ def run_batch(warehouse: Warehouse, raw: DataFrame, on_error: str = "null") -> L
     return write_load(warehouse, plan_load(staged, warehouse.tables(), on_error=on_error))
 
 
+def run_pipeline(warehouse: Warehouse, payload_paths: str | list[str], on_error: str = "null") -> dict[str, int]:
+    """Extract, stage and transform one fetch delivered as payload files.
+
+    Extract fails the whole run, naming the stage, when a file is not a JSON
+    array of objects, so that a cut-off response never half-loads; an empty
+    payload changes nothing.  Returns the rows fetched and inserted per target.
+    """
+    spark = warehouse.spark
+    try:
+        files = read_payload_files(spark, payload_paths)
+        bad = quarantined_payloads(files, keep=("file_path",))
+        if not bad.isEmpty():
+            names = [r.file_path for r in bad.limit(5).collect()]
+            raise ValueError(f"payloads that are not JSON arrays of objects: {names}")
+        raw = explode_payloads(files, keep=("file_path",)).drop("file_path")
+        fetched = raw.count()
+    except Exception as exc:
+        raise LoadError("extract", exc) from exc
+    result = run_batch(warehouse, raw, on_error)
+    counts = {"fetched": fetched}
+    if result is not None:
+        counts.update(result.inserted)
+    return counts
+
+
 @dataclass
 class ReplayResult:
     """Per-batch counts and the fact rows inserted by a replay."""

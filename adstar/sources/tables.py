@@ -37,10 +37,13 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.isStreaming:
         # A stream's micro-batches are planned by the streaming engine.
         return scan
-    slots = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < slots:
-        return scan.repartition(slots)
-    return scan
+    try:
+        slots = scan.sparkSession.sparkContext.defaultParallelism
+        splits = scan.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD (remote clients) keep the scan as it is.
+        return scan
+    return scan.repartition(slots) if splits < slots else scan
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -162,3 +162,26 @@ def test_without_dedupe_keys_repeat_as_loaded_before(spark):
     repeated = plan_load(staged, wh.tables(), dedupe=False)
     assert deduped.dim_location.count() == 1 and repeated.dim_location.count() == 2
     assert deduped.fact_events.count() == 3 and repeated.fact_events.count() == 4
+
+
+def test_pipeline_over_payload_files(spark):
+    from adstar.operators.pipeline import run_pipeline
+
+    folder = tempfile.mkdtemp(prefix="adstar-payloads-")
+    # Made-up payloads: one fetch, then an empty one, then a cut-off one.
+    with open(os.path.join(folder, "fetch1.json"), "w") as fh:
+        fh.write('[{"id": "1", "unity_user_id": "u-1", "issue_date": "2025-01-01 10:00:00"}, {"id": 2}]')
+    with open(os.path.join(folder, "fetch2.json"), "w") as fh:
+        fh.write("[]")
+    with open(os.path.join(folder, "fetch3.json"), "w") as fh:
+        fh.write('[{"id": "3"}, {"id":')
+    wh = empty_warehouse(spark)
+    counts = run_pipeline(wh, os.path.join(folder, "fetch1.json"))
+    assert counts["fetched"] == 2 and counts["fact_events"] == 2 and counts["dim_user"] == 1
+    staged = table_rows(wh, "staging_raw_events")
+    assert run_pipeline(wh, os.path.join(folder, "fetch2.json")) == {"fetched": 0}
+    assert table_rows(wh, "staging_raw_events") == staged
+    with pytest.raises(LoadError) as err:
+        run_pipeline(wh, os.path.join(folder, "fetch3.json"))
+    assert err.value.stage == "extract"
+    assert table_rows(wh, "staging_raw_events") == staged
