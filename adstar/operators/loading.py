@@ -7,12 +7,13 @@ fixes its dimension row, and the first batch that brings an event id fixes its
 fact.  This turns a replay of thousands of fetches into a handful of Spark
 jobs instead of thousands of small ones.
 
-``write_load`` applies a plan: each target is materialized to the checkpoint
-folder, then appended, in the order user, location, banner, content, fact.
-Materializing first means a lost executor or a retried task recomputes from
-stable input, the counts match the rows written exactly, and a failure stops
-at the first failing target.  Every step anti-joins against what is stored, so
-rerunning after a failure, or replaying a batch, inserts nothing twice.
+``write_load`` applies a plan in the order user, location, banner, content,
+fact, stopping at the first failing target.  A plan over one batch is appended
+directly: a retried task re-reads the same input files, since the job's own new
+files are committed only when it ends.  A plan over many batches is first
+written to the checkpoint folder, so its per-batch counts match the rows
+appended exactly.  Every step anti-joins against what is stored, so rerunning
+after a failure, or replaying a batch, inserts nothing twice.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def plan_load(
 
 @dataclass
 class LoadResult:
-    """Rows inserted per target, per batch when the plan had batches, and the rows written."""
+    """Rows inserted per target; for plans over many batches, also per batch and the rows written."""
 
     inserted: dict[str, int]
     per_batch: dict[str, DataFrame]
@@ -85,11 +86,13 @@ def write_load(warehouse: Warehouse, plan: LoadPlan) -> LoadResult:
     written: dict[str, DataFrame] = {}
     for target, rows in plan.frames().items():
         try:
-            frozen = materialize(rows, f"load_{target}")
-            written[target] = frozen
-            if "_batch" in frozen.columns:
+            if "_batch" in rows.columns:
+                frozen = materialize(rows, f"load_{target}")
+                written[target] = frozen
                 per_batch[target] = frozen.groupBy("_batch").agg(F.count(F.lit(1)).alias("rows"))
-            inserted[target] = warehouse.append(target, frozen)
+                inserted[target] = warehouse.append(target, frozen)
+            else:
+                inserted[target] = warehouse.append(target, rows)
         except LoadError:
             raise
         except Exception as exc:  # the stage is what callers need to resume

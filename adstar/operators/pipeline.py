@@ -88,10 +88,10 @@ def run_pipeline(warehouse: Warehouse, payload_paths: str | list[str], on_error:
 
 @dataclass
 class ReplayResult:
-    """Per-batch counts and the fact rows inserted by a replay."""
+    """Per-batch counts, and the fact rows a set-wise replay inserted (None for the loop)."""
 
     metrics: DataFrame
-    facts: DataFrame
+    facts: DataFrame | None
 
 
 def batch_metrics(per_batch: dict[str, DataFrame], batch_column: str, batches: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _load_fetches_one_by_one(warehouse: Warehouse, feed: DataFrame, batch_column
     spark = warehouse.spark
     # The list of fetch ids is metadata (one value per API call), not event data.
     batches = [r[0] for r in feed.select(batch_column).distinct().orderBy(batch_column).collect()]
-    rows, facts = [], None
+    rows = []
     for b in batches:
         raw = feed.where(F.col(batch_column) == b)
         fetched = raw.count()
@@ -148,11 +148,9 @@ def _load_fetches_one_by_one(warehouse: Warehouse, feed: DataFrame, batch_column
         counts = {METRIC_COLUMNS[t]: 0 for t in TARGETS}
         if result is not None:
             counts = {METRIC_COLUMNS[t]: n for t, n in result.inserted.items()}
-            new = result.written["fact_events"].withColumn(batch_column, F.lit(b))
-            facts = new if facts is None else facts.unionByName(new)
         rows.append({batch_column: b, "fetched": fetched, "staged": fetched if result else 0, **counts})
     schema = f"{batch_column} bigint, fetched bigint, staged bigint, " + ", ".join(
         f"{c} bigint" for c in METRIC_COLUMNS.values()
     )
     metrics = spark.createDataFrame(rows, schema)
-    return ReplayResult(metrics, facts.drop(batch_column) if facts is not None else None)
+    return ReplayResult(metrics, None)
