@@ -185,3 +185,24 @@ def test_pipeline_over_payload_files(spark):
         run_pipeline(wh, os.path.join(folder, "fetch3.json"))
     assert err.value.stage == "extract"
     assert table_rows(wh, "staging_raw_events") == staged
+
+
+def test_fact_files_are_laid_out_by_day_and_sorted_by_keys(spark, sf_small):
+    import pyarrow.parquet as pq
+
+    wh = Warehouse(spark, fresh_root()).create()
+    wh.append("fact_events", Tables(spark, sf_small).wh_events)
+    root = wh.path("fact_events")
+    days = [d for d in os.listdir(root) if d.startswith("event_date=")]
+    assert days
+    for day in days:
+        for name in os.listdir(os.path.join(root, day)):
+            if not name.endswith(".parquet"):
+                continue
+            table = pq.ParquetFile(os.path.join(root, day, name)).read(columns=["user_sk", "content_sk", "banner_sk"])
+            keys = list(zip(*[table.column(c).to_pylist() for c in ("user_sk", "content_sk", "banner_sk")]))
+            # Spark sorts ascending with nulls first.
+            as_sortable = [tuple((v is not None, v or 0) for v in k) for k in keys]
+            assert as_sortable == sorted(as_sortable), (day, name)
+    total = spark.read.parquet(root).count()
+    assert total == Tables(spark, sf_small).wh_events.count()
