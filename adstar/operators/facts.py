@@ -50,7 +50,7 @@ def exclude_loaded(
     Written as an anti-join: neither side is broadcast unless adaptive execution
     measures it small, and only the event_id column of the facts is read.  With
     ``bounds_from`` (the batch the rows come from), the history is first limited
-    to the batch's id range, computed lazily as two scalar subqueries: ids
+    to the batch's id range, computed lazily as one scalar subquery: ids
     outside it cannot match, and the range lets Parquet statistics skip row
     groups of the history.  The history is never limited by date, since a
     replayed id may carry another date.
@@ -58,8 +58,8 @@ def exclude_loaded(
     loaded = facts.select(F.col("event_id").alias("_loaded_id"))
     if bounds_from is not None:
         ids = bounds_from.select(F.col(id_column).alias("_bid"))
-        low, high = ids.agg(F.min("_bid")).scalar(), ids.agg(F.max("_bid")).scalar()
-        loaded = loaded.where(F.col("_loaded_id").between(low, high))
+        bounds = ids.agg(F.struct(F.min("_bid").alias("low"), F.max("_bid").alias("high"))).scalar()
+        loaded = loaded.where(F.col("_loaded_id").between(bounds.getField("low"), bounds.getField("high")))
     return rows.join(loaded, F.col(id_column) == F.col("_loaded_id"), "left_anti")
 
 
