@@ -7,6 +7,8 @@ scan and nothing is inferred.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adstar import schemas
@@ -46,9 +48,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(slots) if splits < slots else scan
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | os.PathLike, name: str) -> DataFrame:
     """Read table ``name`` from a folder of tables with its declared schema."""
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    folder = os.fspath(tables_dir).rstrip("/")
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
     return spread(df) if name in ROW_HEAVY else df
 
 
