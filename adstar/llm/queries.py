@@ -6,10 +6,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adstar.llm import jaccard_join, language, mixing, neighbours, repeated_text, toxicity
+from adstar.llm import jaccard_join, language, mixing, neighbours, repeated_text, token_files, toxicity
+from adstar.session import scratch_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +66,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth embedding."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from a token file."""
+    path = scratch_dir(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_file(_table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
+    return token_files.read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
