@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adstar.llm import jaccard_join, language, mixing, neighbours, repeated_text, token_files, toxicity
+from adstar.llm import jaccard_join, language, mixing, neighbours, piece_sampling, repeated_text, token_files, toxicity
 from adstar.session import scratch_dir
 
 
@@ -74,3 +74,12 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_file(_table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
     return token_files.read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every document into pieces, and whether it decodes to the same text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    drawn = documents.withColumn("pieces", piece_sampling.sampled_pieces("text", "doc_id", model))
+    checked = drawn.withColumn("lossless", piece_sampling.decoded_text("pieces", model) == F.col("text"))
+    return checked.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "lossless")
