@@ -12,6 +12,7 @@ Characters without a piece are spelled with byte pieces, so decoding gives the t
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,8 @@ class Lattices:
         own = word[starts]
         starts, ends = starts + own, ends + own
         depth = ends - self.starts[own]
-        order = np.lexsort((starts, ends, depth))
+        # Layer by layer of the same distance from a word's start, positions in a row within each.
+        order = np.argsort((depth << 34) | (ends << 6) | np.minimum(ends - starts, 63))
         self.source, target, self.piece, depth = starts[order], ends[order], piece[order], depth[order]
         weight = vocabulary.weights[self.piece]
         reached = np.full(int(self.ends[-1]) + 1 if len(words) else 1, -np.inf)
@@ -201,11 +203,12 @@ def sample_texts(model: Vocabulary, texts: list[str | None], seeds: np.ndarray)
     A text is read with one space before it, which decoding takes off again.  Null is read as empty,
     and an empty text has no pieces.
     """
-    numbers: dict[str, int] = {}
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
     occurrences, sizes = [], []
     for text in texts:
         words = WORD.findall(f" {text}") if text else []
-        occurrences += [numbers.setdefault(w, len(numbers)) for w in words]
+        occurrences += map(numbers.__getitem__, words)
         sizes.append(len(words))
     if not numbers:
         return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)

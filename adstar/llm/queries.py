@@ -41,13 +41,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
 
 
+def with_turned_weights(documents: DataFrame) -> DataFrame:
+    """One row per source with its ``source_size``, and weights 5, 2, 1 in turn by source name."""
+    sources = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
+    turn = (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())) - 1) % 3
+    return sources.withColumn("weight", F.element_at(F.array(F.lit(5.0), F.lit(2.0), F.lit(1.0)), (turn + 1).cast("int")))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a corpus-sized mix takes, sources weighing 5, 2, 1 in turn."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
-    sources = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
-    turn = (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())) - 1) % 3
-    weighed = sources.withColumn("weight", F.element_at(F.array(F.lit(5.0), F.lit(2.0), F.lit(1.0)), (turn + 1).cast("int")))
-    return mixing.mix(documents, mixing.fair_targets(weighed)).select("doc_id", "size", "source_size", "target", "taken")
+    targets = mixing.fair_targets(with_turned_weights(documents))
+    return mixing.mix(documents, targets).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
