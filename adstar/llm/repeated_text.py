@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +67,26 @@ def anchored_pieces(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[
 
 
 def _find_pieces(length: int):
+    """All pieces of all texts.  Copies of an earlier piece of the same batch are marked as ``sure``.
+
+    These need no comparison any more.  They get an anchor of their own, so that a passage that many
+    documents share doesn't send all its copies to one task.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in pieces(batch.column(1)):
                 row, anchor, content, start, size = anchored_pieces(*flat_bytes(part), length)
-                keys = batch.column(0).take(pa.array(row + first))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(anchor), pa.array(content), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))], ["key", "anchor", "content", "start", "size"])
+                own = batch.column(0).slice(first, len(part))
+                rank = np.empty(len(part), np.int64)
+                rank[pc.sort_indices(own).to_numpy()] = np.arange(len(part))
+                order = np.lexsort((start, rank[row], content, anchor))
+                again = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
+                sure = np.zeros(len(row), bool)
+                sure[order[1:][again]] = True
+                spread = mix64(anchor.view(np.uint64) + mix64(content.view(np.uint64) + np.arange(len(row), dtype=np.uint64))).view(np.int64)
+                columns = [np.where(sure, spread, anchor), content, start.astype(np.int32), size.astype(np.int32), sure]
+                yield pa.RecordBatch.from_arrays([own.take(pa.array(row)), *map(pa.array, columns)], ["key", "anchor", "content", "start", "size", "sure"])
 
     return run
 
@@ -176,19 +191,19 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     texts = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).where("key is not null")
     kind = dict(texts.dtypes)["key"]
-    found = texts.mapInArrow(_find_pieces(length), f"key {kind}, anchor bigint, content bigint, start int, size int")
+    found = texts.mapInArrow(_find_pieces(length), f"key {kind}, anchor bigint, content bigint, start int, size int, sure boolean")
     shard, copies = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content").orderBy("key", "start")
     met = found.select(
         "*",
-        F.row_number().over(copies).alias("copy"),
+        (F.col("sure") | (F.row_number().over(copies) > 1)).alias("copied"),
         (F.min("content").over(shard) < F.max("content").over(shard)).alias("differ"),
-    ).where("copy > 1 or differ")
+    ).where("copied or differ")
     met = materialize(met, "repeated-pieces")
 
-    listed = met.where("copy = 1").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("pieces"))
+    listed = met.where("not copied").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("pieces"))
     cut = texts.join(listed, "key").mapInArrow(_cut_pieces, f"key {kind}, anchor bigint, start int, part binary")
     sorted_ = cut.repartition("anchor").sortWithinPartitions("anchor", "key", "start").mapInArrow(_sort_pieces(length), f"key {kind}, low int, high int")
-    spans = met.where("copy > 1").select("key", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high")).union(sorted_)
+    spans = met.where("copied").select("key", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high")).union(sorted_)
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     kept = [F.col(c) for c in carry]
     whole = documents.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text"), *kept).where("_key is not null") if carry else texts.select(F.col("key").alias("_key"), F.col("text").alias("_text"))
