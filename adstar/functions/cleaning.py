@@ -127,18 +127,22 @@ def standardize_city(city: Column | str) -> Column:
 def parse_long(text: Column | str) -> Column:
     """Lenient 64-bit integer: a decimal number whose exact value is whole and in range.
 
-    ' 12 ', '12.0' and '1e3' give 12, 12 and 1000; '12.5', '0x1F', '' and overflow
-    give null.  Plain and '.0'-style integers are cast from their digits, so ids
-    above 2^53 stay exact; only the rare exponent form goes through a
-    decimal(38,18), which is exact for up to 18 fraction digits.
+    ' 12 ', '12.0' and '1e3' give 12, 12 and 1000; '12.5', '5e-20', '0x1F', '' and overflow
+    give null.  The number is read from its digits and exponent, so no value is ever rounded.
     """
     s = strip_whitespace(text)
     integral = s.rlike(_INTEGRAL_TEXT)
     digits = F.regexp_extract(s, r"^([+-]?\d*)", 1)
     whole = F.when(digits.rlike(r"\d"), digits).otherwise(F.lit("0")).try_cast("bigint")
-    d = s.try_cast("decimal(38,18)")
-    scientific = F.when(s.rlike(_DECIMAL_TEXT) & (d == F.floor(d)), d.try_cast("bigint"))
-    return F.when(integral, whole).otherwise(scientific)
+    # Anything else is core * 10 ** power, where core has no zeros at either end.
+    mantissa = F.regexp_replace(F.regexp_extract(s, r"^[+-]?([\d.]*)", 1), r"\.", "")
+    core = F.regexp_replace(mantissa, "^0+|0+$", "")
+    zeros = F.length(F.regexp_extract(mantissa, "(0*)$", 1))
+    fraction = F.length(F.regexp_extract(s, r"\.(\d*)", 1))
+    power = F.coalesce(F.regexp_extract(s, "[eE](.*)$", 1).try_cast("bigint"), F.when(~s.rlike("[eE]"), F.lit(0))) - fraction + zeros
+    written = F.concat(F.regexp_extract(s, "^(-?)", 1), core, F.repeat(F.lit("0"), F.least(power, F.lit(20)).cast("int")))
+    other = F.when(core == "", F.lit(0)).when(power >= 0, written.try_cast("bigint"))
+    return F.when(integral, whole).when(s.rlike(_DECIMAL_TEXT), other)
 
 
 def parse_double(text: Column | str) -> Column:
@@ -156,6 +160,14 @@ def parse_event_timestamp(text: Column | str) -> Column:
     return F.when(s.rlike(_TIMESTAMP_TEXT), s.try_cast("timestamp_ntz"))
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one zone-free timestamp to another, whatever the session's time zone."""
+    gap = _col(end) - _col(start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    seconds = (part("DAY").cast("bigint") * 24 + part("HOUR")) * 3600 + part("MINUTE") * 60
+    return seconds * 1_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
+
+
 def timestamp_malformed(text: Column | str) -> Column:
     """True when the text is present but not a well-formed event timestamp."""
     s = _col(text)

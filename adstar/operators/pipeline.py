@@ -23,7 +23,7 @@ from adstar.functions import CALENDAR_END, CALENDAR_START, calendar_rows, date_s
 from adstar.operators.cleaning import clean_events
 from adstar.operators.loading import TARGETS, LoadError, LoadResult, latest_batch, plan_load, write_load
 from adstar.session import materialize
-from adstar.sources.payloads import explode_payloads, quarantined_payloads, read_payload_files
+from adstar.sources.payloads import json_feed_scan
 from adstar.sources.warehouse import Warehouse
 
 METRIC_COLUMNS = {
@@ -70,12 +70,7 @@ def run_pipeline(warehouse: Warehouse, payload_paths: str | list[str], on_error:
     """
     spark = warehouse.spark
     try:
-        files = read_payload_files(spark, payload_paths)
-        bad = quarantined_payloads(files, keep=("file_path",))
-        if not bad.isEmpty():
-            names = [r.file_path for r in bad.limit(5).collect()]
-            raise ValueError(f"payloads that are not JSON arrays of objects: {names}")
-        raw = explode_payloads(files, keep=("file_path",)).drop("file_path")
+        raw = materialize(json_feed_scan(spark, payload_paths).drop("file_path"), "payloads")
         fetched = raw.count()
     except Exception as exc:
         raise LoadError("extract", exc) from exc
@@ -105,6 +100,15 @@ def batch_metrics(per_batch: dict[str, DataFrame], batch_column: str, batches: D
     return out.fillna(0, subset=list(METRIC_COLUMNS.values()))
 
 
+def record_metrics(warehouse: Warehouse, metrics: DataFrame, batch_column: str) -> None:
+    """Add the batches that the ``load_metrics`` table doesn't list yet."""
+    path = f"{warehouse.root}/load_metrics"
+    metrics.limit(0).write.mode("ignore").parquet(path)
+    listed = warehouse.spark.read.schema(metrics.schema).parquet(path).select(F.col(batch_column).alias("_listed"))
+    new = metrics.join(listed, F.col(batch_column) == F.col("_listed"), "left_anti")
+    materialize(new, "load_metrics").write.mode("append").parquet(path)
+
+
 def plan_replay(staged: DataFrame, tables: dict[str, DataFrame], batch_column: str, on_error: str = "null"):
     """Plan a replay of many batches: what each target gains, tagged with the batch that brings it."""
     return plan_load(staged, tables, batch_order=[batch_column], on_error=on_error)
@@ -116,12 +120,15 @@ def load_fetches(
     batch_column: str = "fetch_id",
     on_error: str = "null",
     sequential: bool = False,
+    calls: DataFrame | None = None,
 ) -> ReplayResult:
     """Load a feed of many fetches in ascending ``batch_column`` order on top of the warehouse.
 
     Staging ends up holding the cleaned rows of the last non-empty fetch.  The
-    per-fetch counts are also appended to the ``load_metrics`` table of the
-    warehouse root.  A rerun, or a resume after a failure, inserts nothing twice.
+    ``load_metrics`` table of the warehouse root gets one row per fetch with its
+    counts.  ``calls`` lists all fetches (column ``batch_column``), so that empty
+    and failed ones are recorded with zeros.  A rerun, or a resume after a
+    failure, inserts nothing twice and keeps the counts recorded before.
     """
     if sequential:
         return _load_fetches_one_by_one(warehouse, feed, batch_column, on_error)
@@ -131,8 +138,10 @@ def load_fetches(
     plan = plan_replay(staged, warehouse.tables(), batch_column, on_error)
     result = write_load(warehouse, plan)
     fetched = staged.groupBy(batch_column).agg(F.count(F.lit(1)).alias("fetched"))
+    if calls is not None:
+        fetched = calls.select(batch_column).union(fetched.select(batch_column)).distinct().join(fetched, batch_column, "left").fillna(0, subset=["fetched"])
     metrics = batch_metrics(result.per_batch, batch_column, fetched.withColumn("staged", F.col("fetched")))
-    metrics.write.mode("append").parquet(f"{warehouse.root}/load_metrics")
+    record_metrics(warehouse, metrics, batch_column)
     return ReplayResult(metrics, result.written["fact_events"].drop("_batch"))
 
 

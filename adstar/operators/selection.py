@@ -37,6 +37,10 @@ def least_row(
     When ``order`` does not decide between two rows, the payload does, so the
     choice is always deterministic.
     """
-    packed = F.struct(*nulls_last_key(order), *[F.col(p).alias(f"_p_{p}") for p in payload])
+    # A payload column that is also a sort column is packed once, as the sort field.
+    packed_as = {c: f"_o{i}v" for i, c in enumerate(order) if isinstance(c, str)}
+    rest = [p for p in payload if p not in packed_as]
+    packed_as |= {p: f"_p_{p}" for p in rest}
+    packed = F.struct(*nulls_last_key(order), *[F.col(p).alias(packed_as[p]) for p in rest])
     chosen = df.groupBy(*keys).agg(F.min(packed).alias("_least"))
-    return chosen.select(*keys, *[F.col(f"_least._p_{p}").alias(p) for p in payload])
+    return chosen.select(*keys, *[F.col(f"_least.{packed_as[p]}").alias(p) for p in payload])

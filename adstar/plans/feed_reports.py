@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstar.functions import (
+    micros_between,
     CALENDAR_END, CALENDAR_START, calendar_attributes, date_key, parse_event_timestamp, parse_long,
     timestamp_malformed,
 )
@@ -28,10 +29,6 @@ from adstar.sources.tables import Tables
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _micros_between(start: str, end: str) -> F.Column:
-    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})")
-
-
 def distinct_calls(fetch_log: DataFrame) -> DataFrame:
     """One line per fetch id; a line logged twice is an identical copy."""
     others = [c for c in fetch_log.columns if c != "fetch_id"]
@@ -61,7 +58,7 @@ def fetch_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("calls"),
         F.count_if(status.isNotNull() & (status != 200)).alias("failed"),
         F.count_if(status.isNull()).alias("timeouts"),
-        F.avg(_micros_between("started_at", "finished_at") / 1_000_000).alias("avg_seconds"),
+        F.avg(micros_between("started_at", "finished_at") / 1_000_000).alias("avg_seconds"),
     )
 
 
@@ -145,7 +142,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch, timed events, those fetched more than a day after they happened, and the largest lag."""
     feed = Tables(spark, tables_dir).banner_feed
     feed = feed.select("fetch_id", "fetched_at", parse_event_timestamp("issue_date").alias("_ts"))
-    lag = _micros_between("_ts", "fetched_at")
+    lag = micros_between("_ts", "fetched_at")
     return feed.groupBy("fetch_id").agg(
         F.count("_ts").alias("timed"),
         F.count_if(lag > 24 * _MICROS_PER_HOUR).alias("late"),

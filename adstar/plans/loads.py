@@ -1,8 +1,8 @@
-"""Load jobs over a folder of tables: the feed loaded into a copy of the warehouse.
+"""Load jobs over a folder of tables: the feed loaded on top of the warehouse.
 
-Jobs that write work in a fresh folder under the session's checkpoint folder:
-the exported warehouse snapshot is restored there, the load runs, and the job
-returns what it reads back.  Jobs named ``load_*`` with no write are the plans
+Jobs that write work in a fresh folder under the session's checkpoint folder.
+They read the exported warehouse snapshot in place, write only new rows, and
+return what they read back.  Jobs named ``load_*`` with no write are the plans
 of one load of the whole feed as a single batch.
 """
 
@@ -28,15 +28,9 @@ def _whole_feed(t: Tables) -> DataFrame:
     return clean_events(t.banner_feed)
 
 
-def restored_warehouse(spark: SparkSession, tables_dir: str, job: str) -> Warehouse:
-    """A writable warehouse in a fresh scratch folder, filled from the exported snapshot."""
-    return Warehouse(spark, scratch_dir(spark, job)).restore(Tables(spark, tables_dir).snapshot())
-
-
-def _inserted_facts(wh: Warehouse, before: DataFrame) -> DataFrame:
-    """Facts now stored whose id was not stored before: the rows a load inserted."""
-    ids = before.select(F.col("event_id").alias("_old"))
-    return wh.read("fact_events").join(ids, F.col("event_id") == F.col("_old"), "left_anti").select(*FACT_COLUMNS)
+def extended_warehouse(spark: SparkSession, tables_dir: str, job: str) -> Warehouse:
+    """A warehouse that reads the exported snapshot in place and keeps new rows in a fresh folder."""
+    return Warehouse(spark, scratch_dir(spark, job), Tables(spark, tables_dir).snapshot()).create()
 
 
 # -- plans of one load of the whole feed ------------------------------------------------
@@ -119,7 +113,7 @@ def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole cleaned feed as one staged batch into the warehouse; rows inserted per target."""
     t = Tables(spark, tables_dir)
-    wh = restored_warehouse(spark, tables_dir, "star_transform")
+    wh = extended_warehouse(spark, tables_dir, "star_transform")
     wh.overwrite_staging(_whole_feed(t))
     result = write_load(wh, plan_load(wh.read("staging_raw_events"), wh.tables()))
     rows = [(target, n) for target, n in result.inserted.items()]
@@ -129,9 +123,9 @@ def star_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every fetch of the feed in order into the warehouse; the facts inserted."""
     t = Tables(spark, tables_dir)
-    wh = restored_warehouse(spark, tables_dir, "feed_batch_load")
-    load_fetches(wh, t.banner_feed)
-    return _inserted_facts(wh, t.wh_events)
+    wh = extended_warehouse(spark, tables_dir, "feed_batch_load")
+    load_fetches(wh, t.banner_feed, calls=t.fetch_log)
+    return wh.added("fact_events").select(*FACT_COLUMNS)
 
 
 def warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:

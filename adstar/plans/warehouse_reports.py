@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adstar.functions import strip_whitespace
+from adstar.functions import micros_between, strip_whitespace
 from adstar.operators.selection import least_row
 from adstar.plans import duckdb_rules as R
 from adstar.sources.tables import Tables
@@ -300,7 +300,7 @@ def sessions(facts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
         F.col("user_sk").isNotNull() & F.col("t").isNotNull()
     )
     # Microseconds since 1970-01-01 of the wall-clock time, independent of the session time zone.
-    ev = ev.withColumn("_us", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t)"))
+    ev = ev.withColumn("_us", micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), "t"))
     gap_us = gap_seconds * 1_000_000
     ev = ev.withColumn("_b", F.floor(F.col("_us") / gap_us))
     last_in_bucket = ev.groupBy("user_sk", "_b").agg(F.max("_us").alias("_last_us"))

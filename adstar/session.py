@@ -2,14 +2,17 @@
 
 Jobs that write (loads, repairs, streams) put their working tables under the
 cluster's shared checkpoint folder, which every executor can reach.  The folder
-is read from the session; only when none is configured (a local run or a test)
-a private temporary folder is created and registered as the checkpoint folder.
+is read from the session.  A local session without one gets a private temporary
+folder; on a cluster, executors could not share that, so the job fails instead.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="adstar-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -35,6 +40,26 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes within this block when the block ends.
+
+    For work that repeats in a running session, such as a stream's batches.  Nothing returned from the
+    block may still read those tables.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in _temporary.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a new Parquet table in the shared scratch space and read it back.
 
@@ -45,5 +70,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
+    if _temporary:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

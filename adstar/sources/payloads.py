@@ -1,7 +1,7 @@
 """JSON payloads of event objects: parsing, quarantine and file scans.
 
 A payload is one JSON array of flat event objects.  The 14 known fields are read
-as text with a fixed schema (a JSON number arrives as its number text); unknown
+as text with a fixed schema (a JSON number arrives as written); unknown
 fields are ignored.  A payload that is not a JSON array of objects (empty, cut
 off, a bare object, an array of scalars) yields no rows and is quarantined.
 """
@@ -17,15 +17,28 @@ from adstar.schemas import RAW_EVENT, RAW_FIELDS
 PAYLOAD = T.ArrayType(RAW_EVENT)
 
 
+# A number outside of strings, after everything since the last one that holds no number.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def is_json_array(body: Column | str) -> Column:
+    """True when the whole text is one JSON array; text after it, as in ``[..] junk``, counts against it."""
+    b = F.col(body) if isinstance(body, str) else body
+    # Readers stop at the end of the first value.  Wrapped, the text is one element, or it isn't valid.
+    one = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    valid = F.json_object_keys(F.concat(F.lit('{"a":'), b, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_array_length(b).isNotNull() & one & valid, F.lit(False))
+
+
 def parse_payload(body: Column | str) -> Column:
-    """The array of event structs in a payload, or null when it is not a JSON array of objects."""
+    """The array of event structs in a payload, or null when it is not a JSON array of objects.
+
+    A number keeps its text as written: numbers are put in quotes before parsing.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(b, PAYLOAD)
-    # json_array_length is null for anything but a complete JSON array, which rules out
-    # cut-off text and a bare object (from_json would wrap that into a one-element array).
-    is_array = F.json_array_length(b).isNotNull()
+    parsed = F.from_json(F.regexp_replace(b, _NUMBER, '$1"$2"'), PAYLOAD, {"allowSingleQuotes": "false"})
     all_objects = ~F.exists(parsed, lambda e: e.isNull())
-    return F.when(is_array & parsed.isNotNull() & all_objects, parsed)
+    return F.when(is_json_array(b) & parsed.isNotNull() & all_objects, parsed)
 
 
 def explode_payloads(files: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
@@ -43,7 +56,7 @@ def quarantined_payloads(files: DataFrame, body: str = "body", keep: tuple[str,
     b = F.col(body)
     reason = (
         F.when(b.isNull() | (F.btrim(b) == ""), F.lit("empty"))
-        .when(F.json_array_length(b).isNull(), F.lit("not_a_json_array"))
+        .when(~is_json_array(b), F.lit("not_a_json_array"))
         .otherwise(F.lit("not_an_array_of_objects"))
     )
     return files.where(parse_payload(b).isNull()).select(*keep, reason.alias("reason"))
@@ -62,6 +75,11 @@ def read_payload_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
 
 
 def json_feed_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Events of payload files as rows of the 14 raw text fields, plus the file they came from."""
+    """Events of payload files as rows of the 14 raw text fields, plus the file they came from.
+
+    Reading fails on a file that is not a JSON array of objects, and names it.
+    """
     files = read_payload_files(spark, paths)
-    return explode_payloads(files, keep=("file_path",))
+    checked = F.coalesce(parse_payload("body"), F.raise_error(F.concat(F.lit("not a JSON array of objects: "), "file_path")).cast(PAYLOAD))
+    events = files.select("file_path", F.explode(checked).alias("_event"))
+    return events.select("file_path", *[F.col("_event")[f].alias(f) for f in RAW_FIELDS])

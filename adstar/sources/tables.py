@@ -21,38 +21,17 @@ TABLE_SCHEMAS = {
 }
 
 
-# Tables whose rows feed per-row cleaning and parsing, the costly part of every load.
-ROW_HEAVY = ("banner_feed", "landing_files")
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread the rows of a plain scan over all task slots when it has fewer splits than slots.
-
-    A feed stored as a few large row groups is read by a few tasks, which would
-    then clean or parse every row alone.  Only call it on a plain file scan: the
-    split count is then read from file metadata without running anything.  A
-    large input already has more splits than slots and is returned unchanged,
-    so no shuffle is added at scale.  The round-robin repartition names no
-    column, so column pruning still reaches the scan, and Spark sorts each
-    input partition first, which keeps a retried task's output identical.
-    """
-    if scan.isStreaming:
-        # A stream's micro-batches are planned by the streaming engine.
-        return scan
-    try:
-        slots = scan.sparkSession.sparkContext.defaultParallelism
-        splits = scan.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD (remote clients) keep the scan as it is.
-        return scan
-    return scan.repartition(slots) if splits < slots else scan
-
-
 def read_table(spark: SparkSession, tables_dir: str | os.PathLike, name: str) -> DataFrame:
     """Read table ``name`` from a folder of tables with its declared schema."""
     folder = os.fspath(tables_dir).rstrip("/")
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return spread(df) if name in ROW_HEAVY else df
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, tables_dir: str | os.PathLike, name: str) -> DataFrame:
+    """Read table ``name`` as a stream of its files."""
+    folder = os.fspath(tables_dir).rstrip("/")
+    # A stream takes a folder or a pattern; the pattern also matches a table that is one file.
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parque[t]")
 
 
 class Tables:

@@ -55,11 +55,16 @@ def _observed_rows(obs: Observation) -> int:
 
 
 class Warehouse:
-    """The seven tables of the star schema under ``root``."""
+    """The seven tables of the star schema under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``base``, existing tables keyed by warehouse table name, the warehouse extends them: reads
+    return their rows and those under ``root``, and loads write new rows to ``root`` alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base or {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -79,16 +84,17 @@ class Warehouse:
         """Fill an empty warehouse from exported tables, keyed by warehouse table name."""
         self.create()
         for table, df in tables.items():
-            cols = [f.name for f in schemas.WAREHOUSE[table].fields]
-            if table == "fact_events":
-                self.append_facts(df.select(*cols))
-            else:
-                df.select(*cols).write.mode("append").parquet(self.path(table))
+            self.append(table, df)
         return self
 
     # -- reads --------------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         """Read a table with its declared schema; an empty table reads as an empty frame."""
+        own = self.added(table)
+        return self.base[table].select(*own.columns).union(own) if table in self.base else own
+
+    def added(self, table: str) -> DataFrame:
+        """The rows of a table that are stored under this root."""
         return self.spark.read.schema(schemas.nullable(schemas.WAREHOUSE[table])).parquet(self.path(table))
 
     def tables(self) -> dict[str, DataFrame]:

@@ -15,11 +15,12 @@ Three streams are provided:
 * ``stream_daily_counts`` keeps running counts per event day and event name in
   Spark's state store and rewrites a small result table each micro-batch.
 * ``stream_dedupe_events`` emits each parsed event id once, with the first file
-  that held it, and keeps a ledger of copies per micro-batch.
+  that held it, and counts its copies.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from adstar.functions import parse_event_timestamp, parse_long
 from adstar.operators.cleaning import clean_events
 from adstar.operators.loading import plan_load, write_load
-from adstar.session import materialize
+from adstar.session import materialize, temporary_tables
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
-from adstar.sources.tables import spread
 from adstar.sources.warehouse import Warehouse
 
 # Files per micro-batch: bounds the work of one batch; order within a batch is by arrival time, then name.
@@ -39,9 +39,13 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def relative_name(file_path: Column, landing_dir: str) -> Column:
-    """The file's path relative to the landing folder, whatever scheme prefix Spark reports."""
+    """The file's path relative to the landing folder, whatever scheme prefix Spark reports.
+
+    Spark reports paths as URLs, in which a space reads ``%20``; a plus sign stands for itself.
+    """
     root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", landing_dir.rstrip("/"))
-    return F.regexp_replace(file_path, "^.*?" + re.escape(root) + "/", "")
+    name = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))
+    return F.regexp_replace(name, "^.*?" + re.escape(root) + "/", "")
 
 
 def landing_stream(
@@ -71,6 +75,11 @@ def landing_stream(
     )
 
 
+def _files(spark: SparkSession, landing: str | DataFrame, files_per_trigger: int, archive_dir: str | None = None) -> DataFrame:
+    """A landing folder as a stream; a stream of ``file_name``, ``landed_at`` and ``body`` is taken as it is."""
+    return landing_stream(spark, landing, files_per_trigger, archive_dir) if isinstance(landing, str) else landing
+
+
 QUARANTINE_SCHEMA = "file_name string, landed_at timestamp, reason string"
 
 
@@ -78,14 +87,18 @@ def _quarantine(files: DataFrame, path: str, spark: SparkSession) -> None:
     """Append the batch's unparseable files to the quarantine table, each file once."""
     spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("ignore").parquet(path)
     seen = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(F.col("file_name").alias("_seen"))
-    bad = quarantined_payloads(files, keep=("file_name", "landed_at"))
+    bad = quarantined_payloads(files, keep=("file_name", "landed_at")).withColumn("landed_at", F.col("landed_at").cast("timestamp"))
     bad.join(seen, F.col("file_name") == F.col("_seen"), "left_anti").write.mode("append").parquet(path)
 
 
 def load_landed_files(files: DataFrame, warehouse: Warehouse, quarantine_path: str, on_error: str = "null") -> None:
     """Load a set of landed files into the warehouse, earliest file first for each key."""
     spark = warehouse.spark
-    files = spread(files)
+    with temporary_tables(spark):
+        _load_landed_files(spark, files, warehouse, quarantine_path, on_error)
+
+
+def _load_landed_files(spark: SparkSession, files: DataFrame, warehouse: Warehouse, quarantine_path: str, on_error: str) -> None:
     _quarantine(files, quarantine_path, spark)
     events = explode_payloads(files, keep=("file_name", "landed_at"))
     staged = materialize(clean_events(events, keep=("file_name", "landed_at")), "landed_batch")
@@ -101,7 +114,7 @@ def load_landed_files(files: DataFrame, warehouse: Warehouse, quarantine_path: s
 
 def stream_landing_files(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     warehouse: Warehouse,
     checkpoint_dir: str,
     quarantine_path: str,
@@ -111,9 +124,10 @@ def stream_landing_files(
 ) -> StreamingQuery:
     """Start loading landed files into the warehouse; progress lives in ``checkpoint_dir``.
 
-    ``archive_dir`` moves consumed files out of the landing folder.
+    ``landing`` is a folder or a stream of landed files.  ``archive_dir`` moves
+    consumed files out of the folder.
     """
-    files = landing_stream(spark, landing_dir, files_per_trigger, archive_dir)
+    files = _files(spark, landing, files_per_trigger, archive_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         load_landed_files(batch, warehouse, quarantine_path)
@@ -134,7 +148,7 @@ def landed_events(files: DataFrame) -> DataFrame:
 
 
 def stream_daily_counts(
-    spark: SparkSession, landing_dir: str, output_path: str, checkpoint_dir: str,
+    spark: SparkSession, landing: str | DataFrame, output_path: str, checkpoint_dir: str,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER, available_now: bool = True,
 ) -> StreamingQuery:
     """Running counts of parsed events per event day and event name, kept in a small result table.
@@ -142,7 +156,7 @@ def stream_daily_counts(
     The counts live in the state store (one entry per day and event name), so
     late files add to old days; each micro-batch rewrites the complete result.
     """
-    counts = landed_events(landing_stream(spark, landing_dir, files_per_trigger)).groupBy("event_date", "event").agg(
+    counts = landed_events(_files(spark, landing, files_per_trigger)).groupBy("event_date", "event").agg(
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -154,38 +168,36 @@ def stream_daily_counts(
     return writer.start()
 
 
+BATCH_IDS_SCHEMA = "id bigint, first_file string, copies bigint, is_new boolean, query string, batch bigint"
+
+
 def stream_dedupe_events(
-    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing: str | DataFrame, output_dir: str, checkpoint_dir: str,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER, available_now: bool = True,
 ) -> StreamingQuery:
     """Emit each parsed event id once, with the first file (arrival time, then name) that held it.
 
-    ``<output_dir>/emitted`` gains one row per new id; ``<output_dir>/copies``
-    records copies per id and micro-batch.  A replayed micro-batch is
-    recognised by its id in the copies ledger and adds nothing; emitted ids are
-    anti-joined, so no id is emitted twice across restarts.
+    Each micro-batch is one write to its own folder, named by query and batch
+    number: its ids, their copies in the batch, and whether they are new, judged
+    by all other batches.  A batch that runs again after a stop replaces its own
+    folder, so no id is emitted twice and no copy is counted twice.  A new
+    checkpoint over existing output starts a new query and keeps what is there.
     """
-    emitted_path, copies_path = f"{output_dir}/emitted", f"{output_dir}/copies"
-    files = landing_stream(spark, landing_dir, files_per_trigger)
+    spark.createDataFrame([], "id bigint, first_file string, copies bigint, is_new boolean").write.mode("ignore").parquet(
+        f"{output_dir}/query=none/batch=0"
+    )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            ledger = spark.read.schema("batch_id bigint, id bigint, copies bigint").parquet(copies_path)
-            if not ledger.where(F.col("batch_id") == batch_id).isEmpty():
-                return
-            emitted = spark.read.schema("id bigint, first_file string").parquet(emitted_path)
-        except Exception:
-            emitted = None
-        events = materialize(landed_events(spread(batch)).where(F.col("parsed_id").isNotNull()), "landed_ids")
-        first = events.groupBy(F.col("parsed_id").alias("id")).agg(
-            F.min(F.struct("landed_at", "file_name"))["file_name"].alias("first_file"),
+        query = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+        own = (F.col("query") == query) & (F.col("batch") >= batch_id)
+        emitted = spark.read.schema(BATCH_IDS_SCHEMA).parquet(output_dir).where(F.col("is_new") & ~own).select(F.col("id").alias("_e"))
+        ids = landed_events(batch).where(F.col("parsed_id").isNotNull()).groupBy(F.col("parsed_id").alias("id")).agg(
+            F.min(F.struct("landed_at", "file_name"))["file_name"].alias("first_file"), F.count(F.lit(1)).alias("copies"),
         )
-        if emitted is not None:
-            first = first.join(emitted.select(F.col("id").alias("_e")), F.col("id") == F.col("_e"), "left_anti")
-        first.write.mode("append").parquet(emitted_path)
-        copies = events.groupBy(F.col("parsed_id").alias("id")).agg(F.count(F.lit(1)).alias("copies"))
-        copies.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "id", "copies").write.mode("append").parquet(copies_path)
+        marked = ids.join(emitted, F.col("id") == F.col("_e"), "left").withColumn("is_new", F.col("_e").isNull())
+        marked.drop("_e").write.mode("overwrite").parquet(f"{output_dir}/query={query}/batch={batch_id}")
 
+    files = _files(spark, landing, files_per_trigger)
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -193,7 +205,5 @@ def stream_dedupe_events(
 
 def deduped_events(spark: SparkSession, output_dir: str) -> DataFrame:
     """The emitted ids with their first file and total copies so far."""
-    emitted = spark.read.schema("id bigint, first_file string").parquet(f"{output_dir}/emitted")
-    copies = spark.read.schema("batch_id bigint, id bigint, copies bigint").parquet(f"{output_dir}/copies")
-    totals = copies.groupBy(F.col("id").alias("_id")).agg(F.sum("copies").cast("bigint").alias("copies"))
-    return emitted.join(totals, F.col("id") == F.col("_id")).select("id", "first_file", "copies")
+    seen = spark.read.schema(BATCH_IDS_SCHEMA).parquet(output_dir).groupBy("id")
+    return seen.agg(F.max(F.when(F.col("is_new"), F.col("first_file"))).alias("first_file"), F.sum("copies").alias("copies"))
