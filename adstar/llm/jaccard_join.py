@@ -12,8 +12,9 @@ agreeing segment whose neighbour differs in one shingle at most.  So equal segme
   counts alone, so both sets of a pair make the same one.
 
 Pairs found this way are verified on the whole sets.  Equal sets are joined first and go on as one.
-Within a key, each set is compared with the smallest, not with all others; what then still hangs apart
-is compared in full, so the components are exact.
+Within a key, each set is compared with the smallest, not with all others.  What then still hangs apart
+is compared by parity bitmaps first: two sets differ in at least as many shingles as their bitmaps
+differ in bits, so most pairs are ruled out inside the join, and none that links.  Components are exact.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from adstar.session import materialize
 
 #: Probability that two shingles of unrelated texts are the same, for the cost of short segments.
 SAME_SHINGLE = 0.02
+#: Bits of a parity bitmap.
+PARITY_BITS = 1024
 
 
 class Bands:
@@ -90,6 +93,20 @@ def index_keys(hashes: np.ndarray, bounds: np.ndarray, bands: Bands, sets: float
     return keys[order], np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))])
 
 
+def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, the parity of how many of its shingles fall on each bit, as rows of 64-bit integers."""
+    sets = len(bounds) - 1
+    at = np.repeat(np.arange(sets) * PARITY_BITS, np.diff(bounds)) + (hashes % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(at, minlength=sets * PARITY_BITS).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(sets, -1)
+
+
+def _may_link(percent: int) -> Column:
+    """False for pairs whose bitmaps (``bits``, ``bits2``) show too many differences for their sizes."""
+    differ = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits2", F.lit(i)))) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return differ * (100 + percent) <= (F.col("n") + F.col("n2")) * (100 - percent)
+
+
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
@@ -99,12 +116,12 @@ def _join(parts: list, kind: pa.DataType) -> pa.Array:
 
 
 def shingle_index(text: str | Column, size: int, percent: int, sets: float) -> Column:
-    """Column function: ``n`` (distinct shingles), ``same`` (equal for equal sets), ``keys`` to meet under."""
+    """Column function: ``n`` (distinct shingles), ``same`` (equal for equal sets), ``keys`` to meet under, ``bits`` (parity bitmap)."""
     bands = Bands(percent)
 
-    @F.arrow_udf("n bigint, same binary, keys array<bigint>")
+    @F.arrow_udf("n bigint, same binary, keys array<bigint>, bits array<bigint>")
     def index(texts: pa.Array) -> pa.Array:
-        counts, same, keys = [], [], []
+        counts, same, keys, bits = [], [], [], []
         for _, part in pieces(texts):
             hashes, bounds = shingle_sets(part, size)
             n = np.diff(bounds)
@@ -116,8 +133,10 @@ def shingle_index(text: str | Column, size: int, percent: int, sets: float) -> C
             counts.append(pa.array(n.astype(np.int64)))
             same.append(pa.array([i.tobytes() if k else None for i, k in zip(ids, n, strict=True)], pa.binary()))
             keys.append(_lists(*index_keys(hashes, bounds, bands, sets)))
-        columns = [_join(counts, pa.int64()), _join(same, pa.binary()), _join(keys, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["n", "same", "keys"])
+            maps = parity_bitmaps(hashes, bounds)
+            bits.append(_lists(maps.ravel(), np.arange(len(n) + 1) * maps.shape[1]))
+        columns = [_join(counts, pa.int64()), _join(same, pa.binary()), _join(keys, pa.list_(pa.int64())), _join(bits, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["n", "same", "keys", "bits"])
 
     return index(text)
 
@@ -152,7 +171,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     rows = max(1, documents.count())
     found = documents.select(F.col(key).alias("node"), shingle_index(text, size, percent, float(rows)).alias("i"))
-    sets = materialize(found.select("node", "i.n", "i.same", "i.keys"), "shingle-index")
+    sets = materialize(found.select("node", "i.n", "i.same", "i.keys", "i.bits"), "shingle-index")
     equal = sets.where("same is not null and node is not null").groupBy("same").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
     firsts = equal.select(F.col("first").alias("node"))
     entries = sets.select("node", "keys").join(firsts, "node", "left_semi").select(F.explode("keys").alias("k"), "node")
@@ -165,9 +184,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     joined = components(links)
     placed = met.select("k", "b").join(joined, F.col("b") == F.col("node"), "left").select("k", "b", F.coalesce("component", "b").alias("c"))
     split = placed.groupBy("k").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("k")
-    apart = materialize(placed.join(split, "k"), "apart")
-    other = apart.select("k", F.col("b").alias("b2"), F.col("c").alias("c2"))
-    rest = apart.join(other, "k").where("c < c2").select(F.least("b", "b2").alias("a"), F.greatest("b", "b2").alias("b")).distinct()
+    split_sets = placed.join(split, "k").join(sets.select(F.col("node").alias("b"), "n", "bits"), "b")
+    apart = materialize(split_sets, "apart")
+    other = apart.select("k", F.col("b").alias("b2"), F.col("c").alias("c2"), F.col("n").alias("n2"), F.col("bits").alias("bits2"))
+    met_again = apart.join(other, (apart["k"] == other["k"]) & (F.col("c") < F.col("c2")) & _may_link(percent))
+    rest = met_again.select(F.least("b", "b2").alias("a"), F.greatest("b", "b2").alias("b")).distinct()
     rest = materialize(rest.join(stars, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         more = materialize(_verified(rest, documents, key, text, size, percent), "links")
