@@ -130,7 +130,7 @@ def fit(texts: list[str], languages: list[str], width: int = 16, epochs: int = 6
     return model
 
 
-def fit_sample(labelled: DataFrame, text: str, language: str, key: str, rows: int = 6000, max_chars: int = 200_000) -> LanguageModel:
+def fit_sample(labelled: DataFrame, text: str, language: str, key: str, rows: int = 3000, max_chars: int = 20_000) -> LanguageModel:
     """Fit on a bounded sample: the first ``rows`` labelled texts by a hash of ``key``.
 
     Texts over ``max_chars`` and rows with a null text or language stay out of the sample.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstar.llm import jaccard_join, language, mixing, neighbours, piece_sampling, repeated_text, token_files, toxicity
-from adstar.session import scratch_dir
+from adstar.session import materialize, scratch_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,6 +51,7 @@ def with_turned_weights(documents: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a corpus-sized mix takes, sources weighing 5, 2, 1 in turn."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    documents = materialize(documents, "document-sizes")
     targets = mixing.fair_targets(with_turned_weights(documents))
     return mixing.mix(documents, targets).select("doc_id", "size", "source_size", "target", "taken")
 

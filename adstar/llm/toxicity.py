@@ -183,7 +183,7 @@ def fit(texts: list[str], toxic: list[int], least_texts: int = 3) -> ToxicityMod
     return ToxicityModel(base | found, w)
 
 
-def fit_sample(labelled: DataFrame, text: str, label: str, key: str, rows: int = 8000, max_chars: int = 200_000) -> ToxicityModel:
+def fit_sample(labelled: DataFrame, text: str, label: str, key: str, rows: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
     """Fit on a bounded sample: the first ``rows`` labelled texts by a hash of ``key``.
 
     Texts over ``max_chars`` stay out of the sample, so that what reaches the driver is bounded; rows
