@@ -69,6 +69,8 @@ class LanguageModel:
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The most likely language of each text and its probability; ``und`` and 0 without letters."""
+        if not self.languages:
+            return np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
         p = self.probabilities(column)
         best = p.argmax(axis=1)
         known = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
@@ -84,8 +86,8 @@ def fit(texts: list[str], languages: list[str], width: int = 16, epochs: int = 6
     and 0.5 at most, so clean texts stay.
     """
     names = sorted(set(languages))
-    if not names:
-        raise ValueError("no labelled text to learn languages from")
+    if not names:  # nothing to learn from: every text is undetermined
+        return LanguageModel([], np.zeros((1 << TABLE_BITS, 1), np.float32), np.zeros(0, np.float32))
     rng = np.random.default_rng(seed)
     y = np.searchsorted(names, languages)
     held = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), bool)

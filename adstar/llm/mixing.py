@@ -57,14 +57,15 @@ def _blocks(size: Column) -> Column:
 def mix(documents: DataFrame, targets: DataFrame, key: str = "doc_id", most: int = 3) -> DataFrame:
     """Take words from each source until the mix holds ``target`` words of it.
 
-    ``documents``: ``key``, ``source`` and ``size`` (words), any further columns are kept.
+    ``documents``: ``key``, ``source`` and ``size`` (words).  Further columns are kept, but for those
+    that have the names of the new ones.
     ``targets``: one row per source with ``source``, ``source_size`` and ``target``.
     Returns the documents with ``source_size``, ``target`` and ``taken``: how many of a document's words
     the mix takes, repeats counted, which is never over ``most`` times its size.  Null is a source like
     any other; documents without words are taken 0 times; equal keys are told apart by size only.
     The result depends on the rows alone, not on their order or partitions.
     """
-    spark = documents.sparkSession
+    spark, documents = documents.sparkSession, documents.drop("source_size", "target", "taken")
     sources = materialize(
         targets.select("source", "source_size", "target")
         .withColumn("_blocks", _blocks(F.col("source_size")))

@@ -183,7 +183,8 @@ def _without(text: str | Column, spans: str | Column) -> Column:
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """``key``, ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` of every document.
 
-    The columns named in ``carry`` are returned too.
+    The columns named in ``carry`` are returned too, but for those that have the names of new ones.
+
     A byte goes if a string of ``length`` bytes that covers it also starts earlier: in a document with
     a smaller key, or before it in the same one, overlaps included.  Strings are judged on the input,
     not on what is left, and don't reach across documents.  Null texts count as empty.  ``key`` must
@@ -205,8 +206,9 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     sorted_ = cut.repartition("anchor").sortWithinPartitions("anchor", "key", "start").mapInArrow(_sort_pieces(length), f"key {kind}, low int, high int")
     spans = met.where("copied").select("key", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high")).union(sorted_)
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    kept = [F.col(c) for c in carry]
+    kept = [F.col(c) for c in carry if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
+    spans = spans.select(F.col("key").alias("_at"), F.col("spans").alias("_spans"))
     whole = documents.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text"), *kept).where("_key is not null") if carry else texts.select(F.col("key").alias("_key"), F.col("text").alias("_text"))
-    out = whole.join(spans, F.col("_key") == F.col("key"), "left").select("_key", *kept, _without("_text", "spans").alias("r"))
-    alone = documents.where(F.col(key).isNull()).select(F.col(key).alias("_key"), *kept, _without(text, F.lit(None).cast("array<struct<low:int,high:int>>")).alias("r"))
-    return out.union(alone).select(F.col("_key").alias(key), *kept, "r.*")
+    out = whole.join(spans, F.col("_key") == F.col("_at"), "left").select("_key", *kept, _without("_text", "_spans").alias("_r"))
+    alone = documents.where(F.col(key).isNull()).select(F.col(key).alias("_key"), *kept, _without(text, F.lit(None).cast("array<struct<low:int,high:int>>")).alias("_r"))
+    return out.union(alone).select(F.col("_key").alias(key), *kept, "_r.*")

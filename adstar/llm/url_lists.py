@@ -48,11 +48,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame, key: str = "page_id"
     """Add ``blocked``, ``list_name`` and ``pattern`` to every capture: the entry that decided, if any.
 
     A capture without a URL, host or time matches nothing and isn't blocked.  Repeated captures are
-    judged alike, each in its own row.
+    judged alike, each in its own row.  Columns that have the names of the new ones are replaced.
     """
-    taken = {"blocked", "list_name", "pattern"} & {c.lower() for c in captures.columns}
-    if taken:
-        raise ValueError(f"captures already have columns {sorted(taken)}")
+    captures = captures.drop("blocked", "list_name", "pattern")
     row = F.xxhash64(key, url, time)
     asked = captures.select(F.col(key).alias("_key"), row.alias("_row"), F.col(time).alias("_at"), F.explode(url_patterns(url)).alias("_pattern")).distinct()
     asked = asked.withColumn("_salt", F.pmod(F.col("_row"), F.lit(SALTS)))
