@@ -23,7 +23,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstar.llm.components import components
@@ -33,6 +33,8 @@ from adstar.session import materialize
 
 #: Probability that two shingles of unrelated texts are the same, for the cost of short segments.
 SAME_SHINGLE = 0.02
+#: Sets that may share a key by chance for each key that it would take to tell them apart.
+KEY_COST = 20.0
 #: Bits of a parity bitmap.
 PARITY_BITS = 1024
 
@@ -64,7 +66,7 @@ def index_keys(hashes: np.ndarray, bounds: np.ndarray, bands: Bands, sets: float
         count[count < 2] = 0  # so small that linked sets are equal
         first = np.concatenate([[0], np.cumsum(count)])
         used = count[owner] > 0
-        value, of = mix64(hashes[used] + np.uint64(shift * 0)), owner[used]
+        value, of = mix64(hashes[used]), owner[used]
         segment = ((value >> np.uint64(33)) % np.maximum(count[of], 1).astype(np.uint64)).astype(np.int64) + first[of]
         content, filled = np.zeros(first[-1], np.uint64), np.bincount(segment, minlength=first[-1])
         np.add.at(content, segment, value)
@@ -75,7 +77,7 @@ def index_keys(hashes: np.ndarray, bounds: np.ndarray, bands: Bands, sets: float
         mean = sizes[whose] / np.maximum(count[whose], 1)
         chance = sets * np.exp(-mean) * (mean * SAME_SHINGLE) ** np.minimum(filled, 20)
         after = np.where(place + 1 < count[whose], np.arange(first[-1]) + 1, first[whose])
-        near = chance > 2.0 * (mean + 1)
+        near = chance > KEY_COST * (mean + 1)
         all_keys.append(key[~near])
         all_owners.append(whose[~near])
         if near.any():
@@ -115,13 +117,12 @@ def _join(parts: list, kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
-def shingle_index(text: str | Column, size: int, percent: int, sets: float) -> Column:
-    """Column function: ``n`` (distinct shingles), ``same`` (equal for equal sets), ``keys`` to meet under, ``bits`` (parity bitmap)."""
-    bands = Bands(percent)
+def set_summaries(text: str | Column, size: int) -> Column:
+    """Column function: ``n`` (distinct shingles), ``same`` (equal for equal sets), ``bits`` (parity bitmap)."""
 
-    @F.arrow_udf("n bigint, same binary, keys array<bigint>, bits array<bigint>")
-    def index(texts: pa.Array) -> pa.Array:
-        counts, same, keys, bits = [], [], [], []
+    @F.arrow_udf("n bigint, same binary, bits array<bigint>")
+    def summaries(texts: pa.Array) -> pa.Array:
+        counts, same, bits = [], [], []
         for _, part in pieces(texts):
             hashes, bounds = shingle_sets(part, size)
             n = np.diff(bounds)
@@ -132,13 +133,23 @@ def shingle_index(text: str | Column, size: int, percent: int, sets: float) -> C
                 ids[full, 1] = np.add.reduceat(mix64(hashes + np.uint64(1)), bounds[full])
             counts.append(pa.array(n.astype(np.int64)))
             same.append(pa.array([i.tobytes() if k else None for i, k in zip(ids, n, strict=True)], pa.binary()))
-            keys.append(_lists(*index_keys(hashes, bounds, bands, sets)))
             maps = parity_bitmaps(hashes, bounds)
             bits.append(_lists(maps.ravel(), np.arange(len(n) + 1) * maps.shape[1]))
-        columns = [_join(counts, pa.int64()), _join(same, pa.binary()), _join(keys, pa.list_(pa.int64())), _join(bits, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["n", "same", "keys", "bits"])
+        columns = [_join(counts, pa.int64()), _join(same, pa.binary()), _join(bits, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["n", "same", "bits"])
+
+    return summaries(text)
+
+
+def set_keys(text: str | Column, size: int, percent: int, sets: float) -> Column:
+    """Column function: the keys under which sets that may link meet."""
+    bands = Bands(percent)
+
+    @F.arrow_udf("array<bigint>")
+    def keys(texts: pa.Array) -> pa.Array:
+        return _join([_lists(*index_keys(*shingle_sets(part, size), bands, sets)) for _, part in pieces(texts)], pa.list_(pa.int64()))
 
-    return index(text)
+    return keys(text)
 
 
 def shingle_hashes(text: str | Column, size: int) -> Column:
@@ -170,13 +181,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     repeats; a null key stays alone, with a null component.
     """
     rows = max(1, documents.count())
-    found = documents.select(F.col(key).alias("node"), shingle_index(text, size, percent, float(rows)).alias("i"))
-    sets = materialize(found.select("node", "i.n", "i.same", "i.keys", "i.bits"), "shingle-index")
+    found = documents.select(F.col(key).alias("node"), set_summaries(text, size).alias("i"))
+    sets = materialize(found.select("node", "i.*"), "shingle-sets")
     equal = sets.where("same is not null and node is not null").groupBy("same").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
-    firsts = equal.select(F.col("first").alias("node"))
-    entries = sets.select("node", "keys").join(firsts, "node", "left_semi").select(F.explode("keys").alias("k"), "node")
-    shared = entries.groupBy("k").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("k", "a")
-    met = materialize(entries.join(shared, "k").select("k", "a", F.col("node").alias("b")), "shared-keys")
+    # Keys are many times the summaries, so they are made only now, for one set of each kind, and moved once.
+    firsts = documents.select(F.col(key).alias("node"), text).join(equal.select(F.col("first").alias("node")), "node", "left_semi")
+    entries = firsts.select("node", F.explode(set_keys(text, size, percent, float(rows))).alias("k"))
+    under = Window.partitionBy("k")
+    shared = entries.select("k", F.min("node").over(under).alias("a"), F.max("node").over(under).alias("z"), F.col("node").alias("b"))
+    met = materialize(shared.where("a < z").select("k", "a", "b"), "shared-keys")
 
     # Each set against the smallest under the same key; then whatever these links leave apart, in full.
     stars = materialize(met.where("a < b").select("a", "b").distinct(), "pairs")

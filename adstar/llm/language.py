@@ -165,4 +165,5 @@ def language_of(model: LanguageModel, text: str | Column) -> Column:
         rejected = (lang == UNDETERMINED) | (score < model.reject_below)
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(rejected.astype(bool))], ["lang", "score", "rejected"])
 
-    return predict(text)
+    # Marked so that a filter on the result and its use don't each score the texts.
+    return predict.asNondeterministic()(text)
