@@ -192,12 +192,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     met = materialize(shared.where("a < z").select("k", "a", "b"), "shared-keys")
 
     # Each set against the smallest under the same key; then whatever these links leave apart, in full.
-    stars = materialize(met.where("a < b").select("a", "b").distinct(), "pairs")
+    maps = sets.select(F.col("node").alias("b"), "n", "bits")
+    others = sets.select(F.col("node").alias("a"), F.col("n").alias("n2"), F.col("bits").alias("bits2"))
+    stars = met.where("a < b").select("a", "b").distinct().join(maps, "b").join(others, "a").where(_may_link(percent))
+    stars = materialize(stars.select("a", "b"), "pairs")
     links = materialize(_verified(stars, documents, key, text, size, percent), "links")
     joined = components(links)
     placed = met.select("k", "b").join(joined, F.col("b") == F.col("node"), "left").select("k", "b", F.coalesce("component", "b").alias("c"))
     split = placed.groupBy("k").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("k")
-    split_sets = placed.join(split, "k").join(sets.select(F.col("node").alias("b"), "n", "bits"), "b")
+    split_sets = placed.join(split, "k").join(maps, "b")
     apart = materialize(split_sets, "apart")
     other = apart.select("k", F.col("b").alias("b2"), F.col("c").alias("c2"), F.col("n").alias("n2"), F.col("bits").alias("bits2"))
     met_again = apart.join(other, (apart["k"] == other["k"]) & (F.col("c") < F.col("c2")) & _may_link(percent))
