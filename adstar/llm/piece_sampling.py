@@ -232,7 +232,8 @@ def sampled_pieces(text: str | Column, key: str | Column, model_path: str, sharp
             out.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
-    return F.arrow_udf(encode, "array<int>")(text, F.xxhash64(key))
+    # Marked so that decoding the pieces and keeping them don't each draw them.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text, F.xxhash64(key))
 
 
 def decoded_text(ids: str | Column, model_path: str) -> Column:
