@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -221,34 +222,59 @@ def sample_texts(model: Vocabulary, texts: list[str | None], seeds: np.ndarray)
     return drawn, stops[np.concatenate([[0], np.cumsum(sizes)])]
 
 
+def spell(model: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The text that each run of piece numbers stands for, without the space that was put before it."""
+    size = model.lengths[ids]
+    stops = np.concatenate([[0], np.cumsum(size)])
+    spelled = model.blob[np.repeat(model.offsets[ids] - stops[:-1], size) + np.arange(stops[-1])].tobytes()
+    edges = stops[bounds].tolist()
+    return [spelled[a + 1 : b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
+
+def _sampled(texts: pa.Array, seeds: pa.Array, model: Vocabulary) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Texts of some megabytes at a time, with their piece numbers and the bounds of each text's."""
+    for first, part in pieces(texts, BATCH_BYTES):
+        own = seeds.slice(first, len(part)).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        yield part, *sample_texts(model, part.to_pylist(), own)
+
+
+def _lists(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+
+
 def sampled_pieces(text: str | Column, key: str | Column, model_path: str, sharpness: float = 1.0) -> Column:
     """Column function: the piece numbers of a sampled segmentation of each whole text, seeded by ``key``."""
 
     def encode(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        out = []
-        for first, part in pieces(texts, BATCH_BYTES):
-            own = seeds.slice(first, len(part)).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            ids, bounds = sample_texts(vocabulary(model_path, sharpness), part.to_pylist(), own)
-            out.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)))
+        out = [_lists(ids, bounds) for _, ids, bounds in _sampled(texts, seeds, vocabulary(model_path, sharpness))]
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
-    # Marked so that decoding the pieces and keeping them don't each draw them.
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text, F.xxhash64(key))
+    return F.arrow_udf(encode, "array<int>")(text, F.xxhash64(key))
+
+
+def checked_pieces(text: str | Column, key: str | Column, model_path: str, sharpness: float = 1.0) -> Column:
+    """Column function: ``pieces`` as ``sampled_pieces`` draws them, and ``lossless``: they decode to the text.
+
+    Both are made in one pass, so neither texts nor pieces travel twice.  A null text counts as empty.
+    """
+
+    def encode(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        model, lists, same = vocabulary(model_path, sharpness), [], []
+        for part, ids, bounds in _sampled(texts, seeds, model):
+            lists.append(_lists(ids, bounds))
+            same += [back == (t.as_py() or "").encode() for back, t in zip(spell(model, ids, bounds), part, strict=True)]
+        found = pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([found, pa.array(same, pa.bool_())], ["pieces", "lossless"])
+
+    # Marked so that reading both fields doesn't draw the pieces twice.
+    return F.arrow_udf(encode, "pieces array<int>, lossless boolean").asNondeterministic()(text, F.xxhash64(key))
 
 
 def decoded_text(ids: str | Column, model_path: str) -> Column:
     """Column function: the text that piece numbers spell; null stays null."""
 
     def decode(lists: pa.Array) -> pa.Array:
-        model, out = vocabulary(model_path), []
-        for row in lists:
-            if not row.is_valid:
-                out.append(None)
-                continue
-            pieces_ = row.values.to_numpy()
-            size = model.lengths[pieces_]
-            at = np.repeat(model.offsets[pieces_] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            out.append(model.blob[at].tobytes()[1:].decode())
-        return pa.array(out, pa.string())
+        model = vocabulary(model_path)
+        return pa.array([spell(model, row.values.to_numpy(), np.array([0, len(row)]))[0].decode() if row.is_valid else None for row in lists], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)

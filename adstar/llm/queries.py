@@ -85,7 +85,5 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document into pieces, and whether it decodes to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    drawn = documents.withColumn("pieces", piece_sampling.sampled_pieces("text", "doc_id", model))
-    checked = drawn.withColumn("lossless", piece_sampling.decoded_text("pieces", model) == F.col("text"))
-    return checked.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "lossless")
+    drawn = _table(spark, tables_dir, "documents").select("doc_id", piece_sampling.checked_pieces("text", "doc_id", model).alias("drawn"))
+    return drawn.select("doc_id", F.size("drawn.pieces").cast("long").alias("n_pieces"), F.xxhash64("drawn.pieces").alias("pieces_hash"), "drawn.lossless")

@@ -199,6 +199,8 @@ def test_sampled_pieces_decode_and_repeat(spark):
     frame = spark.createDataFrame(rows, DOCUMENTS).withColumn("pieces", piece_sampling.sampled_pieces("text", "doc_id", model))
     got = {r.doc_id: r for r in frame.withColumn("back", piece_sampling.decoded_text("pieces", model)).collect()}
     assert all(got[r[0]].back == (r[1] or "") for r in rows)
+    checked = spark.createDataFrame(rows, DOCUMENTS).select("doc_id", piece_sampling.checked_pieces("text", "doc_id", model).alias("c")).collect()
+    assert all(r.c.lossless and r.c.pieces == got[r.doc_id].pieces for r in checked) and len(checked) == len(rows)
     again = {r.doc_id: r.pieces for r in frame.repartition(5).collect()}
     assert all(again[k] == got[k].pieces for k in got)
     # Paths of one word come as often as their probabilities say.
