@@ -53,8 +53,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sampled pieces of each document, checked to decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    drawn = docs.select("doc_id", "lang", "source", "text", piece_sampling.sampled_pieces("text", "doc_id", model).alias("pieces"))
-    return drawn.select("doc_id", "lang", "source", "pieces", (piece_sampling.decoded_text("pieces", model) == F.col("text")).alias("lossless"))
+    drawn = docs.select("doc_id", "lang", "source", piece_sampling.checked_pieces("text", "doc_id", model).alias("drawn"))
+    return drawn.select("doc_id", "lang", "source", "drawn.pieces", "drawn.lossless")
 
 
 STAGES = [
