@@ -26,7 +26,7 @@ from adstar.llm.text_arrays import mix64, pieces
 SPACE = "▁"
 #: Pieces start at spaces, so a word with the spaces before it has a lattice of its own.
 WORD = re.compile(r" *[^ ]+| +")
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 class Lattices:
