@@ -38,8 +38,6 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Plain words are encoded side by side in one text; each ends with the token that closes a word."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
         plain = [w for w in words if w.isalpha()]
         groups = [plain[a : a + 512] for a in range(0, len(plain), 512)]
         odd = [w for w in words if not w.isalpha()]
@@ -57,15 +55,12 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        out = []
-        for words in split:
-            new = set(words).difference(self.known)
-            if new:
-                self._learn(list(new))
-                if not self.known.keys() >= set(words):  # the cache was emptied on the way
-                    self._learn(list(set(words).difference(self.known)))
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        new = set().union(*split).difference(self.known)
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _encoders: dict[str, WordEncoder] = {}
