@@ -8,6 +8,7 @@ the coded ids, and bit offsets at which decoding can start.  Any block can be re
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +36,27 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
+        self.closing: dict[str, bool] = {}
+
+    def _closes(self, letter: str) -> bool:
+        """Whether punctuation after this character is tokenized apart from it, whatever the rest of the word."""
+        if letter not in self.closing:
+            both, alone, dot = (found.ids for found in self.tokenizer.encode_batch_fast([letter + ".", letter, "."], add_special_tokens=False))
+            self.closing[letter] = both == alone + dot and bool(self.ends[alone[-1:]].all())
+        return self.closing[letter]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words; a word with punctuation behind it is put together from the two."""
+        joined = []
+        for word in words:
+            core = word.rstrip(string.punctuation)
+            if len(core) < len(word) and core.isalpha() and self._closes(core[-1]):
+                joined.append((word, core, word[len(core) :]))
+        parts = words.difference(word for word, _, _ in joined).union(*((core, tail) for _, core, tail in joined))
+        self._encode_words(list(parts.difference(self.known)))
+        self.known.update((word, self.known[core] + self.known[tail]) for word, core, tail in joined)
+
+    def _encode_words(self, words: list[str]) -> None:
         """Plain words are encoded side by side in one text; each ends with the token that closes a word."""
         plain = [w for w in words if w.isalpha()]
         groups = [plain[a : a + 512] for a in range(0, len(plain), 512)]
@@ -59,7 +79,7 @@ class WordEncoder:
             self.known = {"": b""}
         new = set().union(*split).difference(self.known)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -183,7 +183,7 @@ def test_token_file_round_trip(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokenizer, rows = Tokenizer.from_file(path), [*made_up_documents(), (-5, "It's İstanbul, 42 ½ é <|endoftext|> don't\tstop 🙂", "a", 0, "")]
+    tokenizer, rows = Tokenizer.from_file(path), [*made_up_documents(), (-5, "It's İstanbul, 42 ½ é <|endoftext|> don't\tstop 🙂 Wİ. Wİ!? \u0958. né... né ab.. ab\u0301. ab, <|endoftext|>.", "a", 0, "")]
     out = scratch_dir(spark, "tokens")
     token_files.write_token_file(spark.createDataFrame(rows, DOCUMENTS), out, path, end_id=2)
     start = 0
