@@ -22,7 +22,7 @@ from adstar.operators.facts import calendar_days, chosen_events, lookup_dimensio
 from adstar.operators.selection import least_row
 from adstar.plans import duckdb_rules as R
 from adstar.schemas import STAGING_COLUMNS
-from adstar.session import scratch_dir
+from adstar.session import materialize, scratch_dir
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
 from adstar.sources.tables import Tables
 
@@ -62,6 +62,43 @@ def fetch_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _outages(calls: DataFrame) -> DataFrame:
+    """Runs of failed calls, with the start times of the successful calls around them.
+
+    Each failed call looks for the successful ones next to it within its day, then in the days around.
+    So windows hold the calls of one day, or one row per day.
+    """
+    mark = F.struct("started_at", "fetch_id")
+    worked = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    marked = calls.select(F.to_date("started_at").alias("day"), mark.alias("call"), F.when(worked, mark).alias("good"))
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    in_day, over_days = Window.partitionBy("day").orderBy("call"), Window.orderBy("_day")
+    near = marked.withColumns({"before": F.max("good").over(in_day.rowsBetween(first, -1)), "after": F.min("good").over(in_day.rowsBetween(1, last))})
+    days = marked.groupBy(F.col("day").alias("_day")).agg(F.min("good").alias("low"), F.max("good").alias("high"))
+    days = days.select("_day", F.max("high").over(over_days.rowsBetween(first, -1)).alias("earlier"), F.min("low").over(over_days.rowsBetween(1, last)).alias("later"))
+    failed = near.where("good is null").join(days, F.col("day").eqNullSafe(F.col("_day")))
+    runs = failed.groupBy(F.coalesce("before", "earlier").alias("b"), F.coalesce("after", "later").alias("a")).agg(F.min("call").alias("c"), F.count("*").alias("failed_calls"))
+    return runs.select(F.col("c.fetch_id").alias("first_fetch"), "failed_calls", F.col("b.started_at").alias("outage_start"), F.col("a.started_at").alias("outage_end"))
+
+
+def api_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run of failed API calls, and how many events issued meanwhile still arrived.
+
+    Events meet outages by day.  Only the first and the last outage can be open-ended; those two are
+    compared with all events.
+    """
+    t = Tables(spark, tables_dir)
+    outages = materialize(_outages(distinct_calls(t.fetch_log)), "outages")
+    events = t.banner_feed.select(parse_long("id").alias("id"), parse_event_timestamp("issue_date").alias("at")).where("id is not null and at is not null")
+    inside = F.coalesce(F.col("at") >= F.col("outage_start"), F.lit(True)) & F.coalesce(F.col("at") < F.col("outage_end"), F.lit(True))
+    open_ended = F.col("outage_start").isNull() | F.col("outage_end").isNull()
+    by_day = outages.where(~open_ended).withColumn("day", F.explode(F.sequence(F.to_date("outage_start"), F.to_date("outage_end"))))
+    met = events.join(by_day, (F.to_date("at") == F.col("day")) & inside).select("first_fetch", "id")
+    met = met.union(events.join(F.broadcast(outages.where(open_ended)), inside).select("first_fetch", "id"))
+    arrived = met.distinct().groupBy("first_fetch").agg(F.count("*").alias("arrived_events"))
+    return outages.join(arrived, "first_fetch", "left").fillna(0, subset=["arrived_events"])
+
+
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch, counts of null and junk ids, repeats, bad timestamps, off-calendar days, null keys."""
     t = Tables(spark, tables_dir)
@@ -289,6 +326,27 @@ SELECT CAST(started_at AS DATE) AS day, count(*) AS calls,
 FROM calls GROUP BY ALL
 """
 
+API_OUTAGES_SQL = f"""
+WITH calls AS (
+  SELECT fetch_id, started_at, coalesce(http_status = 200, false) AS worked,
+         count(*) FILTER (WHERE http_status = 200) OVER (ORDER BY started_at, fetch_id) AS run
+  FROM (SELECT DISTINCT fetch_id, started_at, http_status FROM fetch_log)
+),
+outages AS (
+  SELECT run, arg_min(fetch_id, (started_at, fetch_id)) AS first_fetch, count(*) AS failed_calls
+  FROM calls WHERE NOT worked GROUP BY run
+),
+bounded AS (
+  SELECT first_fetch, failed_calls, b.started_at AS outage_start, a.started_at AS outage_end
+  FROM outages o LEFT JOIN calls b ON b.worked AND b.run = o.run LEFT JOIN calls a ON a.worked AND a.run = o.run + 1
+),
+events AS (SELECT {_PID} AS pid, {_TS} AS ts FROM banner_feed)
+SELECT first_fetch, failed_calls, outage_start, outage_end, count(DISTINCT pid) AS arrived_events
+FROM bounded LEFT JOIN events
+  ON ts IS NOT NULL AND (outage_start IS NULL OR ts >= outage_start) AND (outage_end IS NULL OR ts < outage_end)
+GROUP BY ALL
+"""
+
 FEED_QUALITY_REPORT_SQL = f"""
 WITH f AS (
   SELECT fetch_id, id, issue_date, unity_user_id, ip, url, banner_id, {_PID} AS pid, {_TS} AS ts

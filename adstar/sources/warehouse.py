@@ -46,12 +46,8 @@ def _count_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def _observed_rows(obs: Observation) -> int:
-    """Rows counted during a finished write.  A write of no rows may run no task and
-    report no metrics at all; it wrote nothing."""
-    try:
-        return int(obs.get["rows"])
-    except Exception:
-        return 0
+    """Rows counted during a finished write; one that ran no task reports no count and wrote nothing."""
+    return int(obs.get.get("rows", 0))
 
 
 class Warehouse:
