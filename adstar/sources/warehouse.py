@@ -12,6 +12,7 @@ anti-joins against what is already stored) but not under concurrent writers.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,17 @@ def _count_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def _observed_rows(obs: Observation) -> int:
-    """Rows counted during a finished write; one that ran no task reports no count and wrote nothing."""
-    return int(obs.get.get("rows", 0))
+    """Rows counted during a finished write.
+
+    A write that Spark finds to be empty runs no task and has no metrics, which Spark reports as a
+    failed assertion; it wrote nothing.  Any other error surfaces.
+    """
+    try:
+        return int(obs.get["rows"])
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
+        return 0
 
 
 class Warehouse:
