@@ -12,7 +12,8 @@ agreeing segment whose neighbour differs in one shingle at most.  So equal segme
   counts alone, so both sets of a pair make the same one.
 
 Pairs found this way are verified on the whole sets.  Equal sets are joined first and go on as one.
-Within a key, each set is compared with the smallest, not with all others.  What then still hangs apart
+Within a key, each set is compared with one of them, not with all others: the smallest, or under a key
+so common that its sets are spread over tasks, one known to all of these.  What then still hangs apart
 is compared by parity bitmaps first: two sets differ in at least as many shingles as their bitmaps
 differ in bits, so most pairs are ruled out inside the join, and none that links.  Components are exact.
 """
@@ -37,6 +38,12 @@ SAME_SHINGLE = 0.02
 KEY_COST = 20.0
 #: Bits of a parity bitmap.
 PARITY_BITS = 1024
+#: Common keys are looked for in one of so many sets.
+LOOKED_AT = 256
+#: A key is common if it has this many of the sets looked at, and this share of them.
+COMMON_SETS, COMMON_SHARE = 20, 0.001
+#: Tasks over which the sets under a common key are spread.
+SPREAD = 256
 
 
 class Bands:
@@ -172,6 +179,16 @@ def _verified(pairs: DataFrame, documents: DataFrame, key: str, text: str, size:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * (total - shared)).select("a", "b")
 
 
+def _common_keys(firsts: DataFrame, keys: Column, rows: int) -> DataFrame:
+    """Keys ``k`` that a large family of sets shares, each with one of its sets as ``head``.
+
+    There are at most ``1 / COMMON_SHARE`` times as many as an average set has keys, whatever the input's size.
+    """
+    some = firsts.where(F.pmod(F.xxhash64("node"), F.lit(LOOKED_AT)) == 0).select("node", F.explode(keys).alias("k"))
+    counted = some.groupBy("k").agg(F.min("node").alias("head"), F.count("*").alias("sets"))
+    return materialize(counted.where(F.col("sets") >= max(COMMON_SETS, COMMON_SHARE * rows / LOOKED_AT)).select("k", "head"), "common-keys")
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` (smallest key reachable over links) of every document.
 
@@ -186,15 +203,19 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     equal = sets.where("same is not null and node is not null").groupBy("same").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
     # Keys are many times the summaries, so they are made only now, for one set of each kind, and moved once.
     firsts = documents.select(F.col(key).alias("node"), text).join(equal.select(F.col("first").alias("node")), "node", "left_semi")
-    entries = firsts.select("node", F.explode(set_keys(text, size, percent, float(rows))).alias("k"))
-    under = Window.partitionBy("k")
-    shared = entries.select("k", F.min("node").over(under).alias("a"), F.max("node").over(under).alias("z"), F.col("node").alias("b"))
-    met = materialize(shared.where("a < z").select("k", "a", "b"), "shared-keys")
-
-    # Each set against the smallest under the same key; then whatever these links leave apart, in full.
+    keys = set_keys(text, size, percent, float(rows))
+    common = _common_keys(firsts, keys, rows)
+    entries = firsts.select("node", F.explode(keys).alias("k")).join(F.broadcast(common), "k", "left")
+    entries = entries.withColumn("part", F.when(F.col("head").isNotNull(), F.pmod(F.xxhash64("node"), F.lit(SPREAD))))
+    under = Window.partitionBy("k", "part")
+    least, most = F.min("node").over(under), F.max("node").over(under)
+    shared = entries.select("k", F.coalesce("head", least).alias("a"), F.col("node").alias("b"), (F.col("head").isNotNull() | (least < most)).alias("met"))
+    met = materialize(shared.where("met").select("k", "a", "b"), "shared-keys")
+
+    # Each set against one under the same key; then whatever these links leave apart, in full.
     maps = sets.select(F.col("node").alias("b"), "n", "bits")
     others = sets.select(F.col("node").alias("a"), F.col("n").alias("n2"), F.col("bits").alias("bits2"))
-    stars = met.where("a < b").select("a", "b").distinct().join(maps, "b").join(others, "a").where(_may_link(percent))
+    stars = met.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(maps, "b").join(others, "a").where(_may_link(percent))
     stars = materialize(stars.select("a", "b"), "pairs")
     links = materialize(_verified(stars, documents, key, text, size, percent), "links")
     joined = components(links)

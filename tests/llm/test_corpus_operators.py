@@ -36,8 +36,11 @@ def shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_near_duplicate_classes(spark, size, percent):
+@pytest.mark.parametrize("size, percent, common", [(3, 90, False), (5, 80, False), (5, 80, True)])
+def test_near_duplicate_classes(spark, monkeypatch, size, percent, common):
+    if common:  # treat every shared key as one of a large family
+        monkeypatch.setattr(jaccard_join, "LOOKED_AT", 1)
+        monkeypatch.setattr(jaccard_join, "COMMON_SETS", 2)
     rows = made_up_documents()
     sets, part = {r[0]: shingles(r[1], size) for r in rows}, {r[0]: r[0] for r in rows}
     for a in sets:
