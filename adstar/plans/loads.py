@@ -8,15 +8,19 @@ of one load of the whole feed as a single batch.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.functions import CALENDAR_END, CALENDAR_START
+from adstar.functions import CALENDAR_END, CALENDAR_START, parse_event_timestamp
 from adstar.operators.cleaning import clean_events
 from adstar.operators.dimensions import BANNER, CONTENT, LOCATION, USER, new_members
-from adstar.operators.facts import fact_output, malformed_new_facts, new_facts
+from adstar.operators.facts import exclude_loaded, fact_output, malformed_new_facts, new_facts
+from adstar.operators.ingest import load_arrivals
 from adstar.operators.loading import latest_batch, plan_load, write_load
-from adstar.operators.pipeline import METRIC_COLUMNS, batch_metrics, fill_calendar, load_fetches, plan_replay
+from adstar.operators.pipeline import METRIC_COLUMNS, batch_metrics, fill_calendar, load_fetches
+from adstar.operators.selection import least_row
 from adstar.plans import duckdb_rules as R
 from adstar.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from adstar.session import scratch_dir
@@ -74,16 +78,19 @@ def strict_timestamp_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per API call: rows fetched and staged, and rows each target gains, in a fetch-by-fetch load.
 
-    Computed from the replay plan without writing, so the numbers are those a
-    load of the fetches in ascending order records.
+    Computed without writing; the numbers are those a load of the fetches in
+    ascending order records.
     """
     t = Tables(spark, tables_dir)
-    staged = clean_events(t.banner_feed, keep=("fetch_id",))
-    plan = plan_replay(staged, {**t.snapshot()}, "fetch_id")
-    per_batch = {
-        target: frame.groupBy("_batch").agg(F.count(F.lit(1)).alias("rows"))
-        for target, frame in plan.frames().items()
+    staged, stored = clean_events(t.banner_feed, keep=("fetch_id",)), t.snapshot()
+    # Which fetch brings a key doesn't depend on its attributes, so they are left out.
+    gained = {
+        spec.table: new_members(staged, stored[spec.table], replace(spec, attributes={}, prefer=()), ["fetch_id"])
+        for spec in (USER, LOCATION, BANNER, CONTENT)
     }
+    first = staged.where("id is not null").groupBy("id").agg(F.min("fetch_id").alias("_batch"))
+    gained["fact_events"] = exclude_loaded(first, t.wh_events, bounds_from=staged)
+    per_batch = {target: frame.groupBy("_batch").agg(F.count(F.lit(1)).alias("rows")) for target, frame in gained.items()}
     fetched = t.banner_feed.groupBy(F.col("fetch_id").alias("_f")).agg(F.count(F.lit(1)).alias("fetched"))
     calls = t.fetch_log.select("fetch_id").distinct()
     calls = calls.join(fetched, F.col("fetch_id") == F.col("_f"), "left").drop("_f").fillna(0, subset=["fetched"])
@@ -95,12 +102,21 @@ def touched_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch of a fetch-by-fetch load, the day partitions that receive new facts, and how many."""
     t = Tables(spark, tables_dir)
     staged = clean_events(t.banner_feed, keep=("fetch_id",))
-    facts = plan_replay(staged, t.snapshot(), "fetch_id").fact_events
-    return facts.groupBy(F.col("_batch").alias("fetch_id"), "event_date").agg(F.count(F.lit(1)).alias("new_facts"))
+    # The copy of an event that is kept is the first by fetch, then by the text of its date.
+    order = ["fetch_id", "issue_date"]
+    first = exclude_loaded(least_row(staged.where("id is not null"), ["id"], order, order), t.wh_events, bounds_from=staged)
+    day = F.to_date(parse_event_timestamp("issue_date"))
+    return first.groupBy("fetch_id", day.alias("event_date")).agg(F.count(F.lit(1)).alias("new_facts"))
 
 
 # -- jobs that write ---------------------------------------------------------------------
 
+def full_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all API calls and landed files into the warehouse in order of arrival; one row per call and file."""
+    t = Tables(spark, tables_dir)
+    return load_arrivals(extended_warehouse(spark, tables_dir, "full_ingest"), t.fetch_log, t.banner_feed, t.landing_files)
+
+
 def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging table after every non-empty fetch replaced it in turn: the last fetch's rows."""
     t = Tables(spark, tables_dir)

@@ -114,24 +114,26 @@ class Warehouse:
         key = schemas.REQUIRED_KEYS.get(table)
         if key:
             out = require_not_null(out, [key], table)
-        out, obs = _count_rows(out, f"append_{table}")
         if table == "fact_events":
-            self._write_facts(out, "append")
-        else:
-            out.write.mode("append").parquet(self.path(table))
+            return self._write_facts(out, "append")
+        out, obs = _count_rows(out, f"append_{table}")
+        out.write.mode("append").parquet(self.path(table))
         return _observed_rows(obs)
 
     def append_facts(self, facts: DataFrame) -> int:
         return self.append("fact_events", facts)
 
-    def _write_facts(self, facts: DataFrame, mode: str, dynamic: bool = False) -> None:
+    def _write_facts(self, facts: DataFrame, mode: str, dynamic: bool = False) -> int:
         # Rebalance by day lets adaptive execution split a large day over several
         # tasks and merge small days, instead of one task per day.
         laid_out = facts.hint("rebalance", "event_date").sortWithinPartitions(*FACT_SORT)
+        # Counted in the stage that writes: a repeated task of an earlier stage can't count twice.
+        laid_out, obs = _count_rows(laid_out, "write_facts")
         writer = laid_out.write.mode(mode).partitionBy("event_date")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path("fact_events"))
+        return _observed_rows(obs)
 
     def overwrite_staging(self, staged: DataFrame) -> int:
         """Replace the staging table with one cleaned batch; returns its row count."""
