@@ -29,19 +29,15 @@ COUNTRY_ALIASES = {
 }
 
 # City aliases, keyed by the lower-cased text with every ASCII space removed, then stripped.
-# Three keys hold spaces and so never match such a key; they are kept as in the fixed list.
 CITY_ALIASES = {
     "newyork": "New York",
     "nyc": "New York",
-    "st petersburg": "Saint Petersburg",
     "stpetersburg": "Saint Petersburg",
-    "frankfurt am main": "Frankfurt",
     "frankfurtammain": "Frankfurt",
     "sf": "San Francisco",
     "sanfran": "San Francisco",
     "la": "Los Angeles",
     "losangeles": "Los Angeles",
-    "sao paulo": "São Paulo",
     "saopaulo": "São Paulo",
 }
 

@@ -66,6 +66,21 @@ def test_cities(spark):
     ]
 
 
+def test_every_place_alias(spark):
+    countries = {
+        "usa": "United States", "u.s.a.": "United States", "united states of america": "United States",
+        "uk": "United Kingdom", "great britain": "United Kingdom", "england": "United Kingdom",
+        "türkiye": "Turkey", "deutschland": "Germany", "españa": "Spain", "brasil": "Brazil",
+        "the netherlands": "Netherlands", "south korea": "South Korea", "new zealand": "New Zealand",
+    }
+    cities = {
+        "new york": "New York", "nyc": "New York", "st petersburg": "Saint Petersburg", "frankfurt am main": "Frankfurt",
+        "sf": "San Francisco", "san fran": "San Francisco", "la": "Los Angeles", "los angeles": "Los Angeles", "sao paulo": "São Paulo",
+    }
+    assert one_column(spark, list(countries), standardize_country) == list(countries.values())
+    assert one_column(spark, list(cities), standardize_city) == list(cities.values())
+
+
 def test_parse_long_cases(spark):
     texts = [" 12 ", "12.0", "1e3", "9007199254740993", "abc", "", "12.5", "99999999999999999999", "0x1F", None]
     assert one_column(spark, texts, parse_long) == [12, 12, 1000, 9007199254740993, None, None, None, None, None, None]
