@@ -8,8 +8,8 @@ agreeing segment whose neighbour differs in one shingle at most.  So equal segme
 - each set is indexed under the hash of each segment;
 - a segment with few shingles is shared by many unrelated sets.  Where the expected number of those
   outweighs the cost, the set is indexed under that segment together with the one-deletion
-  neighbourhood of the next segment instead.  The choice depends on the segment's content and corpus
-  counts alone, so both sets of a pair make the same one.
+  neighbourhood of the next segment instead.  The choice depends on the segment's content, the band
+  and corpus counts alone, never on the set's own size, so both sets of a pair make the same one.
 
 Pairs found this way are verified on the whole sets.  Equal sets are joined first and go on as one.
 Within a key, each set is compared with one of them, not with all others: the smallest, or under a key
@@ -56,10 +56,13 @@ class Bands:
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.floor(np.log(np.maximum(sizes, 1)) / self.step).astype(np.int64)
 
+    def largest(self, band: np.ndarray) -> np.ndarray:
+        """Size of the largest sets of a band."""
+        return np.floor(np.exp((band + 1) * self.step) + 1e-6)
+
     def segments(self, band: np.ndarray) -> np.ndarray:
         """One more than the most shingles in which two linked sets of up to this band can differ."""
-        largest = np.floor(np.exp((band + 1) * self.step) + 1e-6)
-        return np.floor(2 * largest * (100 - self.percent) / (100 + self.percent) + 1e-9).astype(np.int64) + 1
+        return np.floor(2 * self.largest(band) * (100 - self.percent) / (100 + self.percent) + 1e-9).astype(np.int64) + 1
 
 
 def index_keys(hashes: np.ndarray, bounds: np.ndarray, bands: Bands, sets: float) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +84,7 @@ def index_keys(hashes: np.ndarray, bounds: np.ndarray, bands: Bands, sets: float
         place = np.arange(first[-1]) - first[whose]
         key = mix64(content ^ mix64((band[whose] * (1 << 32) + place + 1).astype(np.uint64)))
         # Cost of a plain key: sets expected to share it by chance.  Cost of the neighbourhood: its keys.
-        mean = sizes[whose] / np.maximum(count[whose], 1)
+        mean = (bands.largest(band) / np.maximum(count, 1))[whose]
         chance = sets * np.exp(-mean) * (mean * SAME_SHINGLE) ** np.minimum(filled, 20)
         after = np.where(place + 1 < count[whose], np.arange(first[-1]) + 1, first[whose])
         near = chance > KEY_COST * (mean + 1)

@@ -53,6 +53,20 @@ def test_near_duplicate_classes(spark, monkeypatch, size, percent, common):
     assert got == {k: (len(sets[k]), part[k]) for k in sets}
 
 
+@pytest.mark.parametrize("sets", [2e4, 4e5, 2e6, 2e7])
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_of_unequal_size_share_a_key(percent, sets):
+    rng, bands, parts = np.random.default_rng(6), jaccard_join.Bands(percent), []
+    for small in [*range(4, 40), 90, 200]:
+        for large in range(small + 1, 100 * small // percent + 1):
+            for _ in range(150):
+                whole = rng.integers(0, 2**64, large, np.uint64)
+                parts += [np.sort(whole[:small]), np.sort(whole)]
+    keys, bounds = jaccard_join.index_keys(np.concatenate(parts), np.cumsum([0, *map(len, parts)]), bands, sets)
+    found = [set(keys[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
+    assert len(found) > 1000 and not [len(p) for p, a, b in zip(parts[::2], found[::2], found[1::2]) if not a & b]
+
+
 def test_repeated_passages(spark):
     rows, seen, want = made_up_documents(), set(), {}
     for key, text, *_ in rows:
