@@ -3,7 +3,8 @@
 A list changes over time: entries are added, removed and added again.  Those dated changes become
 validity periods, and a capture matches a period by pattern and time.  A pattern is a domain
 (``example.com``, its subdomains included) or a host with a leading path (``example.com/shop``, whole
-path segments).  The most specific active entry decides; between equals, a block.
+path segments).  Case counts in paths, not in hosts.  The most specific active entry decides; between
+equals, a block.
 
 Everything is joins and built-in functions.
 """
@@ -37,11 +38,12 @@ def active_periods(changes: DataFrame) -> DataFrame:
     next one, or without end.  Of changes at the same time the removal counts, then the block.  Rows
     without a pattern or time are left out.
     """
-    known = changes.where("pattern is not null and changed_at is not null and active is not null")
+    host, path = F.regexp_extract("pattern", "^[^/]*", 0), F.regexp_replace("pattern", "^[^/]*", "")
+    known = changes.where("pattern is not null and changed_at is not null and active is not null").withColumn("pattern", F.concat(F.lower(host), path))
     known = known.groupBy("list_name", "pattern", "changed_at").agg(F.min("active").alias("active"), F.max(F.coalesce("blocks", F.lit(True))).alias("blocks"))
     following = Window.partitionBy("list_name", "pattern").orderBy("changed_at")
     periods = known.withColumn("until", F.lead("changed_at").over(following)).where("active")
-    return periods.select("list_name", F.lower("pattern").alias("pattern"), "blocks", F.col("changed_at").alias("since"), "until")
+    return periods.select("list_name", "pattern", "blocks", F.col("changed_at").alias("since"), "until")
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame, key: str = "page_id", url: str = "url", time: str = "fetched_at") -> DataFrame:

@@ -112,16 +112,18 @@ def test_mix_meets_targets(spark):
 
 def test_url_lists_judge_by_fetch_time(spark):
     changes = [("l", "bad.example", True, "2024-01-10", True), ("l", "bad.example", True, "2024-02-10", False), ("l", "bad.example", True, "2024-03-10", True),
-               ("ok", "bad.example/shop", False, "2024-01-20", True), ("l", None, True, "2024-01-01", True)]
+               ("ok", "bad.example/shop", False, "2024-01-20", True), ("l", None, True, "2024-01-01", True),
+               ("l", "Case.example/Shop", True, "2024-01-01", True), ("l", "case.Example/Shop", True, "2024-02-01", False)]
     changes = spark.createDataFrame(changes, "list_name string, pattern string, blocks boolean, at string, active boolean").withColumn("changed_at", F.col("at").cast("timestamp"))
     pages = [(1, "http://www.BAD.example/x?q=1", "2024-01-09", None), (2, "http://www.BAD.example/x", "2024-01-10", "bad.example"), (3, "https://bad.example:80/shop/1", "2024-01-25", "ok"),
              (4, "https://bad.example/shopping", "2024-01-25", "bad.example"), (5, "//bad.example", "2024-02-10", None), (6, "//bad.example", "2025-01-01", "bad.example"),
-             (6, "//bad.example", "2025-01-01", "bad.example"), (7, None, "2024-01-25", None), (8, "notbad.example", "2024-01-25", None), (9, "http://notbad.example/", "2024-01-25", None), (10, "http://bad.example", None, None)]
+             (6, "//bad.example", "2025-01-01", "bad.example"), (7, None, "2024-01-25", None), (8, "notbad.example", "2024-01-25", None), (9, "http://notbad.example/", "2024-01-25", None), (10, "http://bad.example", None, None),
+             (11, "http://case.example/Shop/1", "2024-01-25", "case.example/Shop"), (12, "http://case.example/shop/1", "2024-01-25", None), (13, "http://case.example/Shop/1", "2024-02-25", None)]
     frame = spark.createDataFrame(pages, "page_id bigint, url string, t string, pattern string").withColumn("fetched_at", F.col("t").cast("timestamp"))
     got = url_lists.judge_captures(frame, changes).collect()
     assert len(got) == len(pages)
     want = {p[0]: p[3] for p in pages}
-    assert all(r.blocked == (want[r.page_id] == "bad.example") for r in got)
+    assert all(r.blocked == (want[r.page_id] in ("bad.example", "case.example/Shop")) for r in got)
     assert {r.page_id for r in got if r.list_name == "ok"} == {3}
 
 
