@@ -25,9 +25,12 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies (five-word shingles, 80% alike)."""
+    """Keep the first document of each group of near copies (five-word shingles, 80% alike).
+
+    Documents without an id belong to no group and are all kept.
+    """
     classes = jaccard_join.near_duplicates(docs, size=5, percent=80)
-    return docs.join(classes.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(classes.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adstar.llm import fingerprints, jaccard_join, language, mixing, neighbours, piece_sampling, repeated_text, token_files, toxicity, url_lists
 from adstar.llm.huffman import Codebook, code_lengths, decode
 from adstar.llm.suffix_sort import suffix_classes
@@ -82,6 +83,13 @@ def test_repeated_passages(spark):
     assert got == want | {None: b"z" * 300}
 
 
+def test_near_copies_go_and_documents_without_id_stay(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, text + " end"), (3, "another text"), (4, None), (None, "a text without an id"), (None, text)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [r for r in rows if r[0] != 2]))
+
+
 def test_suffix_classes_sort_and_match():
     text = np.frombuffer(b"abcabcabdabcabcabd" * 20 + b"q" * 64, np.uint8)
     starts = np.arange(len(text) - 40)
