@@ -160,34 +160,45 @@ def _sort_pieces(length: int):
     return run
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = []
-    for text, listed in zip(texts, spans, strict=True):
-        text, merged = (text.as_py() or "").encode(), []
-        for span in sorted((s["low"], s["high"]) for s in listed.as_py() or ()):
-            if merged and span[0] <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], span[1])
-            else:
-                merged.append([*span])
-        edges = [0, *(x for m in merged for x in m), len(text)]
-        kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if merged else text
-        rows.append((kept, len(text), len(text) - len(kept), len(merged)))
-    columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-    return pa.StructArray.from_arrays([pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])], ["kept", "n_bytes", "n_removed", "n_spans"])
-
-
-def _without(text: str | Column, spans: str | Column) -> Column:
-    return F.arrow_udf(_cut_spans, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")(text, spans)
-
-
-def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
+def _cut_spans(whole_characters: bool):
+    """Cut the listed spans out of texts; with ``whole_characters``, also the rest of characters they split."""
+
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = []
+        for text, listed in zip(texts, spans, strict=True):
+            text, merged = (text.as_py() or "").encode(), []
+            for span in sorted((s["low"], s["high"]) for s in listed.as_py() or ()):
+                if merged and span[0] <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], span[1])
+                else:
+                    merged.append([*span])
+            for span in merged if whole_characters else ():
+                while text[span[0]] & 0xC0 == 0x80:
+                    span[0] -= 1
+                while span[1] < len(text) and text[span[1]] & 0xC0 == 0x80:
+                    span[1] += 1
+            edges = [0, *(x for m in merged for x in m), len(text)]
+            kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if merged else text
+            rows.append((kept, len(text), len(text) - len(kept), len(merged)))
+        columns = list(zip(*rows, strict=True)) or [[], [], [], []]
+        return pa.StructArray.from_arrays([pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])], ["kept", "n_bytes", "n_removed", "n_spans"])
+
+    return cut
+
+
+def _without(text: str | Column, spans: str | Column, whole_characters: bool) -> Column:
+    return F.arrow_udf(_cut_spans(whole_characters), "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")(text, spans)
+
+
+def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, carry: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """``key``, ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` of every document.
 
     The columns named in ``carry`` are returned too, but for those that have the names of new ones.
 
     A byte goes if a string of ``length`` bytes that covers it also starts earlier: in a document with
     a smaller key, or before it in the same one, overlaps included.  Strings are judged on the input,
-    not on what is left, and don't reach across documents.  Null texts count as empty.  ``key`` must
+    not on what is left, and don't reach across documents.  With ``whole_characters``, a character of
+    which a byte goes is removed as a whole, so that ``kept`` is valid UTF-8.  Null texts count as empty.  ``key`` must
     not repeat; documents with a null key are returned whole and don't count as earlier.
     """
     texts = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).where("key is not null")
@@ -209,6 +220,6 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     kept = [F.col(c) for c in carry if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
     spans = spans.select(F.col("key").alias("_at"), F.col("spans").alias("_spans"))
     whole = documents.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text"), *kept).where("_key is not null") if carry else texts.select(F.col("key").alias("_key"), F.col("text").alias("_text"))
-    out = whole.join(spans, F.col("_key") == F.col("_at"), "left").select("_key", *kept, _without("_text", "_spans").alias("_r"))
-    alone = documents.where(F.col(key).isNull()).select(F.col(key).alias("_key"), *kept, _without(text, F.lit(None).cast("array<struct<low:int,high:int>>")).alias("_r"))
+    out = whole.join(spans, F.col("_key") == F.col("_at"), "left").select("_key", *kept, _without("_text", "_spans", whole_characters).alias("_r"))
+    alone = documents.where(F.col(key).isNull()).select(F.col(key).alias("_key"), *kept, _without(text, F.lit(None).cast("array<struct<low:int,high:int>>"), whole_characters).alias("_r"))
     return out.union(alone).select(F.col("_key").alias(key), *kept, "_r.*")

@@ -35,9 +35,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occur earlier; a character cut in half goes as a whole."""
-    cut = repeated_text.without_repeats(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")])
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cut = repeated_text.without_repeats(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")], whole_characters=True)
+    return cut.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

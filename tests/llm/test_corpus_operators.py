@@ -90,6 +90,16 @@ def test_near_copies_go_and_documents_without_id_stay(spark):
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [r for r in rows if r[0] != 2]))
 
 
+def test_only_characters_split_by_a_cut_go(spark):
+    # Made up for the test: U+FFFD stands for decoding faults; é and ũ share their last byte, 日 and 旦 their first two.
+    shared = "".join(chr(97 + i * i % 23) for i in range(120))
+    rows = [(1, f"é{shared}日"), (2, f"fault \ufffd è{shared}旦 \ufffd"), (3, "clean \ufffd\ufffd text"), (4, f"a ũ{shared}!"), (None, "\ufffd")]
+    frame = spark.createDataFrame([(k, t, len(t)) for k, t in rows], "doc_id bigint, text string, n_chars int")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeated_passages(spark, frame, "").collect()}
+    want = dict(rows) | {2: "fault \ufffd è \ufffd", 4: "a !"}
+    assert got == {k: (t, len(t)) for k, t in want.items()}
+
+
 def test_suffix_classes_sort_and_match():
     text = np.frombuffer(b"abcabcabdabcabcabd" * 20 + b"q" * 64, np.uint8)
     starts = np.arange(len(text) - 40)
