@@ -86,4 +86,4 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document into pieces, and whether it decodes to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     drawn = _table(spark, tables_dir, "documents").select("doc_id", piece_sampling.checked_pieces("text", "doc_id", model).alias("drawn"))
-    return drawn.select("doc_id", F.size("drawn.pieces").cast("long").alias("n_pieces"), F.xxhash64("drawn.pieces").alias("pieces_hash"), "drawn.lossless")
+    return drawn.select("doc_id", F.size("drawn.pieces").cast("long").alias("n_pieces"), F.xxhash64("drawn.pieces").alias("pieces_hash"), "drawn.lossless", "drawn.pieces")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from adstar.llm import fingerprints, jaccard_join, language, mixing, neighbours, piece_sampling, repeated_text, token_files, toxicity, url_lists
+from adstar.llm import fingerprints, jaccard_join, language, mixing, neighbours, piece_sampling, queries, repeated_text, token_files, toxicity, url_lists
 from adstar.llm.huffman import Codebook, code_lengths, decode
 from adstar.llm.suffix_sort import suffix_classes
 from adstar.session import scratch_dir
@@ -249,3 +249,11 @@ def test_sampled_pieces_decode_and_repeat(spark):
     one, two = [b" then"], [b" th", b"en"]
     ratio = drawn.count(tuple(number[p] for p in two)) / drawn.count(tuple(number[p] for p in one))
     assert abs(ratio / (weigh(two) / weigh(one)) - 1) < 0.15
+
+
+def test_sampled_segmentations_hold_the_pieces(spark, tmp_path):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    spark.createDataFrame(made_up_documents(), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.sampled_segmentations(spark, str(tmp_path)).withColumn("back", piece_sampling.decoded_text("pieces", model)).collect()
+    assert {r.doc_id: r.back for r in got} == {r[0]: r[1] or "" for r in made_up_documents()}
+    assert all(r.n_pieces == len(r.pieces) for r in got)
