@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstar.functions import banner_key, date_key, parse_event_timestamp, surrogate_key, timestamp_malformed
+from adstar.operators.joins import hot_keys, lookup
 from adstar.operators.selection import least_row
 from adstar.schemas import FACT_COLUMNS, STAGING_COLUMNS
 
@@ -126,7 +127,7 @@ def malformed_new_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _one_key_per(dim: DataFrame, natural: list[Column], key: str) -> DataFrame:
     # A dimension that stores a natural key twice must not multiply the looked-up rows.
-    names = [f"_n{i}" for i in range(len(natural))]
+    names = [f"n{i}" for i in range(len(natural))]
     return dim.select(*[c.alias(n) for c, n in zip(natural, names)], F.col(key)).groupBy(*names).agg(F.min(key).alias(key))
 
 
@@ -141,24 +142,26 @@ def lookup_dimension_keys(
 ) -> DataFrame:
     """Attach stored dimension keys to every staged row; a miss or a null key gives null.
 
-    Every row is kept exactly once.  Dimensions are reduced to one key per
-    natural key first; a natural key that carries a large share of the rows is
-    split by adaptive skew-join handling on the (left) staged side.
+    Every row is kept exactly once.  Dimensions are reduced to one key per natural key first.  Rows
+    without a natural key, and those of very frequent ones, are dealt over many tasks (``joins.lookup``).
     """
-    u = _one_key_per(users, [F.col("user_id")], "user_sk")
-    loc = _one_key_per(locations, [F.col("ip_address")], "location_sk")
-    c = _one_key_per(contents, [F.col("url")], "content_sk")
-    b = _one_key_per(banners, [F.col("banner_name"), F.coalesce(F.col("banner_size"), F.lit(""))], "banner_sk")
-    rows = staged.withColumn("_size", F.coalesce(F.col("banner_size"), F.lit("")))
-    rows = rows.withColumn("_day_sk", date_key(F.to_date(parse_event_timestamp("issue_date"))))
-    rows = rows.join(u, F.col("unity_user_id") == u["_n0"], "left").drop("_n0")
-    rows = rows.join(loc, F.col("ip") == loc["_n0"], "left").drop("_n0")
-    rows = rows.join(c, F.col("url") == c["_n0"], "left").drop("_n0")
-    rows = rows.join(b, (F.col("banner_name") == b["_n0"]) & (F.col("_size") == b["_n1"]), "left").drop("_n0", "_n1")
-    rows = rows.join(calendar_days(calendar), F.col("_day_sk") == F.col("_cal_sk"), "left")
-    return rows.select(
-        *keep, "id", "user_sk", "location_sk", "content_sk", "banner_sk", F.col("_cal_sk").alias("time_sk"),
+    rows = staged.select(
+        *keep, "id", "unity_user_id", "ip", "url", "banner_name",
+        F.when(F.col("banner_name").isNotNull(), F.coalesce("banner_size", F.lit(""))).alias("_size"),
+        date_key(F.to_date(parse_event_timestamp("issue_date"))).alias("_day_sk"),
     )
+    size = F.coalesce(F.col("banner_size"), F.lit(""))
+    lookups = {
+        "user_sk": (["unity_user_id"], _one_key_per(users, [F.col("user_id")], "user_sk")),
+        "location_sk": (["ip"], _one_key_per(locations, [F.col("ip_address")], "location_sk")),
+        "content_sk": (["url"], _one_key_per(contents, [F.col("url")], "content_sk")),
+        "banner_sk": (["banner_name", "_size"], _one_key_per(banners, [F.col("banner_name"), size], "banner_sk")),
+    }
+    hot = hot_keys(rows, {key: natural for key, (natural, _) in lookups.items()})
+    for key, (natural, dim) in lookups.items():
+        rows = lookup(rows, {c: f"n{i}" for i, c in enumerate(natural)}, dim, [key], ["id", "unity_user_id", "ip", "url"], hot[key])
+    rows = rows.join(calendar_days(calendar), F.col("_day_sk") == F.col("_cal_sk"), "left")
+    return rows.select(*keep, "id", *lookups, F.col("_cal_sk").alias("time_sk"))
 
 
 def fact_output(df: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from adstar.functions import calendar_rows, date_key, micros_between, parse_event_timestamp
 from adstar.operators.cleaning import clean_events
+from adstar.operators.joins import hot_keys, lookup
 from adstar.operators.selection import least_row
 from adstar.plans import duckdb_rules as R
+from adstar.plans.loads import extended_warehouse
 from adstar.schemas import FACT_COLUMNS
 from adstar.session import scratch_dir
 from adstar.sources.tables import Tables
+from adstar.sources.warehouse import Warehouse
 
 
 def _missing_days(days: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -21,13 +24,20 @@ def _missing_days(days: DataFrame, calendar: DataFrame) -> DataFrame:
     return new.join(stored, F.col("time_sk") == F.col("_have"), "left_anti")
 
 
-def load_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar rows for the event days of the feed that the stored calendar lacks.
+def add_event_days(warehouse: Warehouse, feed: DataFrame) -> int:
+    """Append calendar rows for the event days of the feed that the warehouse's calendar lacks; how many.
 
-    They are stored before facts are loaded, so that facts of new days get a day key.
+    Run before facts are loaded, so that facts of new days get a day key.  Repeating it adds nothing.
     """
-    t = Tables(spark, tables_dir)
-    return _missing_days(t.banner_feed.select(F.to_date(parse_event_timestamp("issue_date")).alias("date")), t.wh_calendar)
+    days = feed.select(F.to_date(parse_event_timestamp("issue_date")).alias("date"))
+    return warehouse.append("dim_time", _missing_days(days, warehouse.read("dim_time")))
+
+
+def load_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar rows added for event days of the feed that the stored calendar lacks."""
+    wh = extended_warehouse(spark, tables_dir, "load_dim_time")
+    add_event_days(wh, Tables(spark, tables_dir).banner_feed)
+    return wh.added("dim_time")
 
 
 def time_key_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,40 +48,39 @@ def time_key_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     lacking = F.col("time_sk").isNull() & F.col("event_timestamp").isNotNull()
-    root = scratch_dir(spark, "time_key_backfill")
+    wh = Warehouse(spark, scratch_dir(spark, "time_key_backfill"), {"dim_time": t.wh_calendar}).create()
     broken = t.wh_events.where(lacking)
-    _missing_days(broken.select(F.to_date("event_timestamp").alias("date")), t.wh_calendar).write.parquet(f"{root}/dim_time")
+    wh.append("dim_time", _missing_days(broken.select(F.to_date("event_timestamp").alias("date")), t.wh_calendar))
     days = F.broadcast(broken.select(F.col("event_date").alias("_day")).distinct())
-    rewritten = t.wh_events.join(days, F.col("event_date").eqNullSafe(F.col("_day")), "left_semi").withColumn("_repaired", lacking)
-    rewritten = rewritten.withColumn("time_sk", F.when(lacking, date_key(F.to_date("event_timestamp"))).otherwise(F.col("time_sk")))
-    rewritten.write.partitionBy("event_date").parquet(f"{root}/fact_events")
-    stored = spark.read.schema(rewritten.schema).parquet(f"{root}/fact_events")
-    return stored.where("_repaired").select(*FACT_COLUMNS)
+    concerned = t.wh_events.join(days, F.col("event_date").eqNullSafe(F.col("_day")), "left_semi")
+    repaired = F.when(lacking, date_key(F.to_date("event_timestamp"))).otherwise(F.col("time_sk"))
+    wh.append_facts(concerned.withColumn("time_sk", repaired))
+    return broken.withColumn("time_sk", repaired).select(*FACT_COLUMNS)
 
 
-def flat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All facts with the attributes of their dimension rows, as one wide table stored by day.
+def with_attributes(t: Tables) -> DataFrame:
+    """All facts with the attributes of their dimension rows.
 
     A dimension key that is stored more than once gives its least row, so no fact is multiplied.
     """
-    t = Tables(spark, tables_dir)
-    out = t.wh_events
-    for table, key, columns in (
-        (t.wh_users, "user_sk", ["user_id"]),
-        (t.wh_locations, "location_sk", ["ip_address", "country", "city"]),
-        (t.wh_banners, "banner_sk", ["banner_name", "banner_size"]),
-        (t.wh_content, "content_sk", ["url", "sentiment", "entities", "category_l1", "category_l2", "category_l3"]),
-        (t.wh_calendar, "time_sk", ["year", "quarter", "month", "day_name", "is_weekend"]),
-    ):
-        one = least_row(table.where(F.col(key).isNotNull()), [key], columns, columns).withColumnRenamed(key, "_key")
-        # Rows without a key match nothing; apart, they don't meet in one task.
-        keyed = out.where(F.col(key).isNotNull()).join(one, F.col(key) == F.col("_key"), "left").drop("_key")
-        bare = out.where(F.col(key).isNull())
-        out = keyed.unionByName(bare, allowMissingColumns=True)
+    attributes = {
+        "user_sk": (t.wh_users, ["user_id"]),
+        "location_sk": (t.wh_locations, ["ip_address", "country", "city"]),
+        "banner_sk": (t.wh_banners, ["banner_name", "banner_size"]),
+        "content_sk": (t.wh_content, ["url", "sentiment", "entities", "category_l1", "category_l2", "category_l3"]),
+        "time_sk": (t.wh_calendar, ["year", "quarter", "month", "day_name", "is_weekend"]),
+    }
+    wide, hot = t.wh_events, hot_keys(t.wh_events, {key: [key] for key in attributes})
+    for key, (table, columns) in attributes.items():
+        wide = lookup(wide, {key: key}, least_row(table, [key], columns, columns), columns, ["event_id"], hot[key])
+    wide = wide.drop(*attributes)
     facts = ["event_id", "event_timestamp", "event_date", "event_name", "element_id", "unit_name", "unit_value"]
-    wide = out.drop(*[c for c in FACT_COLUMNS if c not in facts])
-    wide = wide.select(*facts, *[c for c in wide.columns if c not in facts])
-    path = scratch_dir(spark, "flat_events")
+    return wide.select(*facts, *[c for c in wide.columns if c not in facts])
+
+
+def flat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All facts with the attributes of their dimension rows, as one wide table stored by day."""
+    wide, path = with_attributes(Tables(spark, tables_dir)), scratch_dir(spark, "flat_events")
     wide.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
     return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
 
