@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adstar.llm import jaccard_join, language, mixing, neighbours, piece_sampling, repeated_text, token_files, toxicity
+from adstar.llm import jaccard_join, language, mixing, neighbours, piece_sampling, repeated_text, token_files, toxicity, vector_copies
 from adstar.session import materialize, scratch_dir
 
 
@@ -74,6 +74,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings whose cosine is at least 0.95."""
+    return vector_copies.near_copies(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", cosine=0.95)
+
+
 def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, as read back from a token file."""
     path = scratch_dir(spark, "tokens")
