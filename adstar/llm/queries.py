@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adstar.llm import jaccard_join, language, mixing, neighbours, piece_sampling, repeated_text, token_files, toxicity, vector_copies
+from adstar.llm import jaccard_join, language, mixing, neighbours, periodic_runs, phrases, piece_sampling, repeated_text, token_files, toxicity, vector_copies
 from adstar.session import materialize, scratch_dir
 
 
@@ -74,11 +74,34 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def periodic_passages(documents: DataFrame) -> DataFrame:
+    """How each text (doc_id, text) repeats itself: its longest periodic run, and digests of all runs and of the rest.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for every run, ``collapsed_sha256`` the words
+    that no run repeats.
+    """
+    found = documents.select("doc_id", periodic_runs.find_runs("text").alias("found")).select("doc_id", "found.*")
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    longest = F.array_min(F.transform("runs", lambda run: F.struct((-run["length"]).alias("less"), run["start"].alias("start"), run["period"].alias("period"))))
+    found = found.withColumn("longest", longest).withColumn("length", -F.col("longest.less"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "length", "longest.period",
+        F.expr("1000 * length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings whose cosine is at least 0.95."""
     return vector_copies.near_copies(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", cosine=0.95)
 
 
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    documents = _table(spark, tables_dir, "documents").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    return phrases.top_phrases(phrases.frequent_phrases(documents, "lang", "text", least=100), "lang", top=2000)
+
+
 def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, as read back from a token file."""
     path = scratch_dir(spark, "tokens")
