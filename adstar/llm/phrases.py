@@ -14,6 +14,7 @@ Texts are split into words once and kept as the words' 64-bit hashes, with a zer
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,16 +87,16 @@ def _parts_frequent(table: np.ndarray, codes: np.ndarray, at: np.ndarray) -> np.
 def _counter(longest: int, now, before, first_cycle: bool, limit: int):
     """Count the phrases that the bit table ``now`` makes active, but the one of a cycle ago, ``before``, did not yet."""
 
-    def phrases(names: pa.Array, kind: np.ndarray, word: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def phrases(names: pa.Array, kind: np.ndarray, word: np.ndarray, table, earlier) -> Iterator[pa.RecordBatch]:
         # The code of a phrase is the sum of its words' hashes by place, on top of its kind's, mixed.
         sums = np.fromiter((xxhash.xxh64_intdigest(k) for k in names.to_pylist()), np.uint64, len(names))[kind]
         at = counted = np.flatnonzero(word)
         active = at if first_cycle else at[:0]
         codes = np.zeros(len(word), np.uint64)
-        for size in range(1, longest + 1 if now else 2):
+        for size in range(1, longest + 1 if table is not None else 2):
             if size > 1:
-                counted = counted[_parts_frequent(before.value, codes, counted)] if before else at[:0]
-                active = at = at[_parts_frequent(now.value, codes, at)]
+                counted = counted[_parts_frequent(earlier, codes, counted)] if earlier is not None else at[:0]
+                active = at = at[_parts_frequent(table, codes, at)]
                 if len(counted):
                     new = np.ones(len(word), bool)
                     new[counted] = False
@@ -109,6 +110,7 @@ def _counter(longest: int, now, before, first_cycle: bool, limit: int):
                 yield pa.record_batch([names.take(pa.array(kind[active[first]])), words, pa.array(code.view(np.int64)), pa.array(count)], ["kind", "words", "code", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, earlier = (np.frombuffer(zlib.decompress(b.value), np.uint8) if b else None for b in (now, before))
         for batch in batches:
             data, bounds = flat_bytes(batch["codes"])
             word, encoded = data.view(np.uint64), batch["name"].dictionary_encode()
@@ -121,19 +123,19 @@ def _counter(longest: int, now, before, first_cycle: bool, limit: int):
             ends, start = np.flatnonzero(word == 0) + 1, 0
             while start < len(word):
                 stop = int(ends[min(np.searchsorted(ends, start + limit), len(ends) - 1)])
-                yield from phrases(names, kind[start:stop], word[start:stop])
+                yield from phrases(names, kind[start:stop], word[start:stop], table, earlier)
                 start = stop
 
     return run
 
 
-def _bit_table(counts: DataFrame) -> np.ndarray:
-    """The bits of all phrases in ``counts``; what reaches the driver is bounded by the table's size."""
+def _bit_table(counts: DataFrame) -> bytes:
+    """The bits of all phrases in ``counts``, compressed; what reaches the driver is bounded by the table's size."""
     at = F.col("code").bitwiseAND((1 << BITS) - 1)
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))).alias("bits")
     found, table = counts.groupBy(F.shiftright(at, 6).alias("at")).agg(bits).toArrow(), np.zeros(1 << (BITS - 6), np.uint64)
     table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return table.view(np.uint8)
+    return zlib.compress(table, 1)
 
 
 def frequent_phrases(texts: DataFrame, kind: str, text: str, least: int = 100, longest: int = 5) -> DataFrame:
@@ -162,8 +164,9 @@ def frequent_phrases(texts: DataFrame, kind: str, text: str, least: int = 100, l
         complete = F.col("since") <= step - SHARDS + 1
         counts = materialize(found.where((F.col("count") >= least) | ~complete | (F.size("words") == 0)), "phrase-counts")
         table = _bit_table(counts.where((F.col("count") >= least) & F.size("words").between(1, longest - 1)))
-        same = now is not None and np.array_equal(now.value, table)
-        tables.append(now if same else spark.sparkContext.broadcast(table))
+        tables.append(now if now and now.value == table else spark.sparkContext.broadcast(table))
+        if before and before is not tables[step - SHARDS + 1]:
+            before.destroy()  # the counts are stored, so no task needs it again
         step += 1
 
     counts = counts.where("count > 0").where((F.col("count") >= least) | (F.size("words") == 0))
