@@ -43,24 +43,13 @@ def chosen_events(staged: DataFrame, batch_order: list[Column | str] | None = No
     return least_row(rows, ["id"], order, payload)
 
 
-def exclude_loaded(
-    rows: DataFrame, facts: DataFrame, id_column: str = "id", bounds_from: DataFrame | None = None,
-) -> DataFrame:
-    """Rows whose id is not any stored event_id, over the whole fact history.
-
-    Written as an anti-join: neither side is broadcast unless adaptive execution
-    measures it small, and only the event_id column of the facts is read.  With
-    ``bounds_from`` (the batch the rows come from), the history is first limited
-    to the batch's id range, computed lazily as one scalar subquery: ids
-    outside it cannot match, and the range lets Parquet statistics skip row
-    groups of the history.  The history is never limited by date, since a
-    replayed id may carry another date.
+def exclude_loaded(rows: DataFrame, stored: DataFrame, id_column: str = "id") -> DataFrame:
+    """Rows whose id is not any ``event_id`` of ``stored``, whatever its date.
+
+    ``stored`` is the fact history or, to leave the history where it is, only those of its ids that occur
+    in the batch (``Warehouse.tables_for``, ``loaded_ids.stored_among``).
     """
-    loaded = facts.select(F.col("event_id").alias("_loaded_id"))
-    if bounds_from is not None:
-        ids = bounds_from.select(F.col(id_column).alias("_bid"))
-        bounds = ids.agg(F.struct(F.min("_bid").alias("low"), F.max("_bid").alias("high"))).scalar()
-        loaded = loaded.where(F.col("_loaded_id").between(bounds.getField("low"), bounds.getField("high")))
+    loaded = stored.select(F.col("event_id").alias("_loaded_id"))
     return rows.join(loaded, F.col(id_column) == F.col("_loaded_id"), "left_anti")
 
 
@@ -116,12 +105,12 @@ def new_facts(
         raise ValueError("dedupe=False loads one batch at a time")
     else:
         rows = staged.where(F.col("id").isNotNull())
-    return fact_rows(exclude_loaded(rows, facts, bounds_from=staged), calendar, on_error)
+    return fact_rows(exclude_loaded(rows, facts), calendar, on_error)
 
 
 def malformed_new_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Rows a load would insert whose issue_date text is malformed: what makes a strict load fail."""
-    chosen = exclude_loaded(chosen_events(staged), facts, bounds_from=staged)
+    chosen = exclude_loaded(chosen_events(staged), facts)
     return chosen.where(timestamp_malformed("issue_date")).select(F.col("id").alias("event_id"), "issue_date")
 
 

@@ -61,7 +61,7 @@ def load_arrivals(warehouse: Warehouse, calls: DataFrame, feed: DataFrame, files
     landed = landed.select(F.col("landed_at").alias("arrived_at"), F.lit("file").alias("source"), F.lit(None).cast("bigint").alias("fetch_id"), "file_name", *RAW_FIELDS)
     staged = materialize(clean_events(called.union(landed), keep=ARRIVAL), "arrivals")
 
-    plan = plan_load(staged, warehouse.tables(), batch_order=list(ARRIVAL)).frames()
+    plan = plan_load(staged, warehouse.tables_for(staged), batch_order=list(ARRIVAL)).frames()
     plan["fact_events"] = materialize(plan["fact_events"], "new_facts")
 
     unit = F.coalesce(F.col("fetch_id").cast("string"), "file_name").alias("unit")

@@ -58,7 +58,7 @@ def run_batch(warehouse: Warehouse, raw: DataFrame, on_error: str = "null") -> L
     except Exception as exc:
         raise LoadError("stage", exc) from exc
     staged = warehouse.read("staging_raw_events")
-    return write_load(warehouse, plan_load(staged, warehouse.tables(), on_error=on_error))
+    return write_load(warehouse, plan_load(staged, warehouse.tables_for(staged), on_error=on_error))
 
 
 def run_pipeline(warehouse: Warehouse, payload_paths: str | list[str], on_error: str = "null") -> dict[str, int]:
@@ -135,7 +135,7 @@ def load_fetches(
     # Clean once and materialize: the five plans below all read the cleaned rows.
     staged = materialize(clean_events(feed, keep=(batch_column,)), "cleaned_feed")
     warehouse.overwrite_staging(latest_batch(staged, batch_column))
-    plan = plan_replay(staged, warehouse.tables(), batch_column, on_error)
+    plan = plan_replay(staged, warehouse.tables_for(staged), batch_column, on_error)
     result = write_load(warehouse, plan)
     fetched = staged.groupBy(batch_column).agg(F.count(F.lit(1)).alias("fetched"))
     if calls is not None:

@@ -18,11 +18,12 @@ from adstar.functions import (
     timestamp_malformed,
 )
 from adstar.operators.cleaning import clean_events
-from adstar.operators.facts import calendar_days, chosen_events, lookup_dimension_keys
+from adstar.operators.facts import calendar_days, chosen_events, exclude_loaded, lookup_dimension_keys
 from adstar.operators.selection import least_row
 from adstar.plans import duckdb_rules as R
 from adstar.schemas import STAGING_COLUMNS
 from adstar.session import materialize, scratch_dir
+from adstar.sources.loaded_ids import stored_among
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
 from adstar.sources.tables import Tables
 
@@ -193,8 +194,7 @@ def exclude_loaded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = t.banner_feed.select("fetch_id", parse_long("id").alias("event_id"))
     ids = ids.where(F.col("event_id").isNotNull())
     per_id = ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("fetch_id").alias("fetches"))
-    loaded = t.wh_events.select(F.col("event_id").alias("_loaded"))
-    return per_id.join(loaded, F.col("event_id") == F.col("_loaded"), "left_anti")
+    return exclude_loaded(per_id, stored_among(t.wh_events, ids.select("event_id")), "event_id")
 
 
 def date_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.functions import CALENDAR_END, CALENDAR_START, parse_event_timestamp
+from adstar.functions import CALENDAR_END, CALENDAR_START, parse_event_timestamp, parse_long
 from adstar.operators.cleaning import clean_events
 from adstar.operators.dimensions import BANNER, CONTENT, LOCATION, USER, new_members
 from adstar.operators.facts import exclude_loaded, fact_output, malformed_new_facts, new_facts
@@ -24,6 +24,7 @@ from adstar.operators.selection import least_row
 from adstar.plans import duckdb_rules as R
 from adstar.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from adstar.session import scratch_dir
+from adstar.sources.loaded_ids import stored_among
 from adstar.sources.tables import Tables
 from adstar.sources.warehouse import Warehouse
 
@@ -32,6 +33,11 @@ def _whole_feed(t: Tables) -> DataFrame:
     return clean_events(t.banner_feed)
 
 
+def _stored(t: Tables) -> DataFrame:
+    """The ids of the feed whose events are stored already."""
+    return stored_among(t.wh_events, t.banner_feed.select(parse_long("id")))
+
+
 def extended_warehouse(spark: SparkSession, tables_dir: str, job: str) -> Warehouse:
     """A warehouse that reads the exported snapshot in place and keeps new rows in a fresh folder."""
     return Warehouse(spark, scratch_dir(spark, job), Tables(spark, tables_dir).snapshot()).create()
@@ -66,13 +72,13 @@ def load_dim_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_fact_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts the whole feed would add: unseen ids, one row per id, with computed keys."""
     t = Tables(spark, tables_dir)
-    return fact_output(new_facts(_whole_feed(t), t.wh_events, t.wh_calendar))
+    return fact_output(new_facts(_whole_feed(t), _stored(t), t.wh_calendar))
 
 
 def strict_timestamp_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New facts whose timestamp text is malformed: the rows that make a strict load fail."""
     t = Tables(spark, tables_dir)
-    return malformed_new_facts(_whole_feed(t), t.wh_events)
+    return malformed_new_facts(_whole_feed(t), _stored(t))
 
 
 def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         for spec in (USER, LOCATION, BANNER, CONTENT)
     }
     first = staged.where("id is not null").groupBy("id").agg(F.min("fetch_id").alias("_batch"))
-    gained["fact_events"] = exclude_loaded(first, t.wh_events, bounds_from=staged)
+    gained["fact_events"] = exclude_loaded(first, _stored(t))
     per_batch = {target: frame.groupBy("_batch").agg(F.count(F.lit(1)).alias("rows")) for target, frame in gained.items()}
     fetched = t.banner_feed.groupBy(F.col("fetch_id").alias("_f")).agg(F.count(F.lit(1)).alias("fetched"))
     calls = t.fetch_log.select("fetch_id").distinct()
@@ -104,7 +110,7 @@ def touched_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = clean_events(t.banner_feed, keep=("fetch_id",))
     # The copy of an event that is kept is the first by fetch, then by the text of its date.
     order = ["fetch_id", "issue_date"]
-    first = exclude_loaded(least_row(staged.where("id is not null"), ["id"], order, order), t.wh_events, bounds_from=staged)
+    first = exclude_loaded(least_row(staged.where("id is not null"), ["id"], order, order), _stored(t))
     day = F.to_date(parse_event_timestamp("issue_date"))
     return first.groupBy("fetch_id", day.alias("event_date")).agg(F.count(F.lit(1)).alias("new_facts"))
 
@@ -131,7 +137,8 @@ def star_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     wh = extended_warehouse(spark, tables_dir, "star_transform")
     wh.overwrite_staging(_whole_feed(t))
-    result = write_load(wh, plan_load(wh.read("staging_raw_events"), wh.tables()))
+    staged = wh.read("staging_raw_events")
+    result = write_load(wh, plan_load(staged, wh.tables_for(staged)))
     rows = [(target, n) for target, n in result.inserted.items()]
     return spark.createDataFrame(rows, "target string, inserted bigint")
 

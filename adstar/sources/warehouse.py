@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from adstar import schemas
 from adstar.session import materialize
+from adstar.sources.loaded_ids import LoadedIds, stored_among
 
 FACT_SORT = ("event_date", "user_sk", "content_sk", "banner_sk")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -106,6 +107,15 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in schemas.WAREHOUSE}
 
+    def tables_for(self, staged: DataFrame) -> dict[str, DataFrame]:
+        """The tables that a load of ``staged`` compares with; of the facts, only the ids that occur in it."""
+        ids = staged.select("id")
+        index = LoadedIds(self.spark, self.path("loaded_ids")).sync(self.added("fact_events"))
+        seen = index.seen(ids)
+        if "fact_events" in self.base:
+            seen = seen.union(stored_among(self.base["fact_events"], ids))
+        return self.tables() | {"fact_events": seen}
+
     # -- writes -------------------------------------------------------------------
     def append(self, table: str, rows: DataFrame) -> int:
         """Append rows in the table's column order; returns the number of rows written."""

@@ -108,7 +108,7 @@ def _load_landed_files(spark: SparkSession, files: DataFrame, warehouse: Warehou
     warehouse.overwrite_staging(
         staged.join(F.broadcast(last), F.struct("landed_at", "file_name") == F.col("_last"), "left_semi")
     )
-    plan = plan_load(staged, warehouse.tables(), batch_order=["landed_at", "file_name"], on_error=on_error)
+    plan = plan_load(staged, warehouse.tables_for(staged), batch_order=["landed_at", "file_name"], on_error=on_error)
     write_load(warehouse, plan)
 
 
