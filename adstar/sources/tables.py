@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adstar import schemas
 
+# What a stream reads in one micro-batch, so that a backlog of any size is worked off in bounded steps.
+BYTES_PER_TRIGGER = 1 << 30
+
 TABLE_SCHEMAS = {
     "banner_feed": schemas.BANNER_FEED,
     "fetch_log": schemas.FETCH_LOG,
@@ -27,11 +30,12 @@ def read_table(spark: SparkSession, tables_dir: str | os.PathLike, name: str) ->
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, tables_dir: str | os.PathLike, name: str) -> DataFrame:
-    """Read table ``name`` as a stream of its files."""
+def stream_table(spark: SparkSession, tables_dir: str | os.PathLike, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """Read table ``name`` as a stream of its files, about ``bytes_per_trigger`` (one file at least) in a micro-batch."""
     folder = os.fspath(tables_dir).rstrip("/")
     # A stream takes a folder or a pattern; the pattern also matches a table that is one file.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parque[t]")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 class Tables:

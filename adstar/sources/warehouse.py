@@ -2,8 +2,8 @@
 
 Tables live in ``<root>/<table>``.  Dimensions and facts are insert-only; the
 staging table is replaced per batch; facts are partitioned by ``event_date``
-and sorted within each day by user, content and banner keys so that Parquet
-min/max statistics cluster them.  Every write of a table with a required key
+and laid out within each day by user, content and banner keys: files hold ranges
+of them, and rows are sorted, so that Parquet min/max statistics skip most data.  Every write of a table with a required key
 fails the job when that key is null.
 
 One writer per root is assumed: appends are idempotent under retry (each load
@@ -134,9 +134,9 @@ class Warehouse:
         return self.append("fact_events", facts)
 
     def _write_facts(self, facts: DataFrame, mode: str, dynamic: bool = False) -> int:
-        # Rebalance by day lets adaptive execution split a large day over several
-        # tasks and merge small days, instead of one task per day.
-        laid_out = facts.hint("rebalance", "event_date").sortWithinPartitions(*FACT_SORT)
+        # Ranges over day and keys: the files of a large day hold different users, so that reads of a user
+        # can skip most of them.  The id parts even rows that are equal in all keys.
+        laid_out = facts.repartitionByRange(*FACT_SORT, "event_id").sortWithinPartitions(*FACT_SORT)
         # Counted in the stage that writes: a repeated task of an earlier stage can't count twice.
         laid_out, obs = _count_rows(laid_out, "write_facts")
         writer = laid_out.write.mode(mode).partitionBy("event_date")

@@ -16,12 +16,16 @@ Three streams are provided:
   Spark's state store and rewrites a small result table each micro-batch.
 * ``stream_dedupe_events`` emits each parsed event id once, with the first file
   that held it, and counts its copies.
+
+Files may reach the stream out of order.  The first file by arrival time still decides what is stored.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adstar.functions import parse_event_timestamp, parse_long
 from adstar.operators.cleaning import clean_events
+from adstar.operators.facts import chosen_events, fact_rows
 from adstar.operators.loading import plan_load, write_load
+from adstar.schemas import FACT_COLUMNS
 from adstar.session import materialize, temporary_tables
 from adstar.sources.payloads import explode_payloads, quarantined_payloads
 from adstar.sources.warehouse import Warehouse
@@ -100,16 +106,52 @@ def load_landed_files(files: DataFrame, warehouse: Warehouse, quarantine_path: s
 
 def _load_landed_files(spark: SparkSession, files: DataFrame, warehouse: Warehouse, quarantine_path: str, on_error: str) -> None:
     _quarantine(files, quarantine_path, spark)
-    events = explode_payloads(files, keep=("file_name", "landed_at"))
+    events = explode_payloads(files, keep=("file_name", "landed_at")).withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
     staged = materialize(clean_events(events, keep=("file_name", "landed_at")), "landed_batch")
     if staged.isEmpty():
         return
-    last = staged.agg(F.max(F.struct("landed_at", "file_name")).alias("_last"))
-    warehouse.overwrite_staging(
-        staged.join(F.broadcast(last), F.struct("landed_at", "file_name") == F.col("_last"), "left_semi")
-    )
-    plan = plan_load(staged, warehouse.tables_for(staged), batch_order=["landed_at", "file_name"], on_error=on_error)
+    files = staged.agg(F.min(F.struct(*ARRIVAL)).alias("first"), F.max(F.struct(*ARRIVAL)).alias("last"))
+    warehouse.overwrite_staging(staged.join(F.broadcast(files), F.struct(*ARRIVAL) == F.col("last"), "left_semi"))
+    plan = plan_load(staged, warehouse.tables_for(staged), batch_order=list(ARRIVAL), on_error=on_error)
+    # Which file each fact came from is stored first, so that no fact is ever without it.
+    origins, loaded = _own_table(warehouse, "fact_origins", ORIGINS), _own_table(warehouse, "landed_batches", LANDED_BATCHES)
+    plan.fact_events = materialize(plan.fact_events, "landed_facts")
+    plan.fact_events.select("event_id", "_batch.*").write.mode("append").parquet(warehouse.path("fact_origins"))
     write_load(warehouse, plan)
+    if not loaded.agg(F.max("last").alias("before")).join(F.broadcast(files), F.col("first") < F.col("before")).isEmpty():
+        _let_first_files_win(warehouse, staged, origins, on_error)
+    files.write.mode("append").parquet(warehouse.path("landed_batches"))
+
+
+# Files are loaded in this order.
+ARRIVAL = ("landed_at", "file_name")
+ORIGINS = "event_id bigint, landed_at timestamp_ntz, file_name string"
+LANDED_BATCHES = "first struct<landed_at: timestamp_ntz, file_name: string>, last struct<landed_at: timestamp_ntz, file_name: string>"
+
+
+def _own_table(warehouse: Warehouse, table: str, schema: str) -> DataFrame:
+    warehouse.spark.createDataFrame([], schema).write.mode("ignore").parquet(warehouse.path(table))
+    return warehouse.spark.read.schema(schema).parquet(warehouse.path(table))
+
+
+def _let_first_files_win(warehouse: Warehouse, staged: DataFrame, origins: DataFrame, on_error: str) -> None:
+    """Replace facts whose event also stands in a file of this batch that landed before the one they came from.
+
+    Only needed if a batch holds files that landed before those of an earlier batch.  Facts that were
+    there before the stream stay, and dimension members keep the attributes stored first.  Only the days
+    concerned are rewritten.
+    """
+    stored = origins.groupBy("event_id").agg(F.min(F.struct(*ARRIVAL)).alias("_stored"))
+    chosen = fact_rows(chosen_events(staged, list(ARRIVAL)), warehouse.read("dim_time"), on_error)
+    better = materialize(chosen.join(stored, "event_id").where(F.col("_batch") < F.col("_stored")).drop("_stored"), "earlier_facts")
+    if better.isEmpty():
+        return
+    facts, ids = warehouse.added("fact_events"), better.select("event_id")
+    days = facts.join(ids, "event_id", "left_semi").select("event_date").union(better.select("event_date")).distinct()
+    concerned = facts.join(F.broadcast(days.withColumnRenamed("event_date", "_day")), F.col("event_date").eqNullSafe(F.col("_day")), "left_semi")
+    kept = concerned.join(ids, "event_id", "left_anti")
+    warehouse.rewrite_fact_days(kept.select(*FACT_COLUMNS).union(better.select(*FACT_COLUMNS)), days)
+    better.select("event_id", "_batch.*").write.mode("append").parquet(warehouse.path("fact_origins"))
 
 
 def stream_landing_files(
@@ -168,7 +210,20 @@ def stream_daily_counts(
     return writer.start()
 
 
-BATCH_IDS_SCHEMA = "id bigint, first_file string, copies bigint, is_new boolean, query string, batch bigint"
+ID_UPDATES = "id bigint, landed_at timestamp_ntz, first_file string, copies bigint, is_new boolean, query string, batch bigint"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, so that it may outgrow the executors' memory."""
+    option = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(option)
+    spark.conf.set(option, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
 
 
 def stream_dedupe_events(
@@ -177,33 +232,35 @@ def stream_dedupe_events(
 ) -> StreamingQuery:
     """Emit each parsed event id once, with the first file (arrival time, then name) that held it.
 
-    Each micro-batch is one write to its own folder, named by query and batch
-    number: its ids, their copies in the batch, and whether they are new, judged
-    by all other batches.  A batch that runs again after a stop replaces its own
-    folder, so no id is emitted twice and no copy is counted twice.  A new
-    checkpoint over existing output starts a new query and keeps what is there.
+    The ids live in the state store.  A micro-batch looks up its own ids alone, however many came before.
+    It writes one row per id to a folder of its own, with the id's first file and copies so far;
+    ``is_new`` marks the row that emits the id.  A batch that runs again after a stop replaces its own
+    folder, so no id is emitted twice and no copy is counted twice.  A new checkpoint over existing output
+    starts a new stream, which knows no ids, and keeps what is there.
     """
-    spark.createDataFrame([], "id bigint, first_file string, copies bigint, is_new boolean").write.mode("ignore").parquet(
-        f"{output_dir}/query=none/batch=0"
+    spark.createDataFrame([], ID_UPDATES).write.mode("ignore").partitionBy("query", "batch").parquet(output_dir)
+    # Within a micro-batch, the current time is constant, and the same when the batch is repeated.
+    events = landed_events(_files(spark, landing, files_per_trigger)).where("parsed_id is not null").withColumn("now", F.current_timestamp())
+    ids = events.groupBy(F.col("parsed_id").alias("id")).agg(
+        F.min(F.struct(F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), "file_name")).alias("first"), F.count(F.lit(1)).alias("copies"),
+        (F.min("now") == F.max("now")).alias("is_new"),
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         query = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
-        own = (F.col("query") == query) & (F.col("batch") >= batch_id)
-        emitted = spark.read.schema(BATCH_IDS_SCHEMA).parquet(output_dir).where(F.col("is_new") & ~own).select(F.col("id").alias("_e"))
-        ids = landed_events(batch).where(F.col("parsed_id").isNotNull()).groupBy(F.col("parsed_id").alias("id")).agg(
-            F.min(F.struct("landed_at", "file_name"))["file_name"].alias("first_file"), F.count(F.lit(1)).alias("copies"),
-        )
-        marked = ids.join(emitted, F.col("id") == F.col("_e"), "left").withColumn("is_new", F.col("_e").isNull())
-        marked.drop("_e").write.mode("overwrite").parquet(f"{output_dir}/query={query}/batch={batch_id}")
-
-    files = _files(spark, landing, files_per_trigger)
-    writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+        updates = batch.select("id", "first.landed_at", F.col("first.file_name").alias("first_file"), "copies", "is_new")
+        updates.write.mode("overwrite").parquet(f"{output_dir}/query={query}/batch={batch_id}")
+
+    writer = ids.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 def deduped_events(spark: SparkSession, output_dir: str) -> DataFrame:
     """The emitted ids with their first file and total copies so far."""
-    seen = spark.read.schema(BATCH_IDS_SCHEMA).parquet(output_dir).groupBy("id")
-    return seen.agg(F.max(F.when(F.col("is_new"), F.col("first_file"))).alias("first_file"), F.sum("copies").alias("copies"))
+    updates = spark.read.schema(ID_UPDATES).parquet(output_dir)
+    latest = updates.groupBy("id", "query").agg(F.max(F.struct("batch", "landed_at", "first_file", "copies")).alias("latest"))
+    return latest.groupBy("id").agg(
+        F.min(F.struct("latest.landed_at", "latest.first_file"))["first_file"].alias("first_file"), F.sum("latest.copies").alias("copies"),
+    )
