@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adstar.llm.samples import least_hashes
 from adstar.llm.text_arrays import flat_bytes, pieces
 
 #: The label of texts without any letter.
@@ -137,9 +138,10 @@ def fit_sample(labelled: DataFrame, text: str, language: str, key: str, rows: in
 
     Texts over ``max_chars`` and rows with a null text or language stay out of the sample.
     """
+    hashed = F.xxhash64(F.lit(11), key)
     sample = (
-        labelled.where(F.col(language).isNotNull() & F.length(text).between(1, max_chars))
-        .select(F.col(text).alias("t"), F.col(language).alias("y"), F.xxhash64(F.lit(11), key).alias("h"), F.col(key).alias("k"))
+        least_hashes(labelled.where(F.col(language).isNotNull()), hashed, rows).where(F.length(text).between(1, max_chars))
+        .select(F.col(text).alias("t"), F.col(language).alias("y"), hashed.alias("h"), F.col(key).alias("k"))
         .orderBy("h", "k", "t", "y")
         .limit(rows)
         .toPandas()

@@ -54,6 +54,16 @@ def _blocks(size: Column) -> Column:
     return F.greatest(F.ceil(size / BLOCK_WORDS), F.least(F.lit(LEAST_BLOCKS), size)).cast("long")
 
 
+def _block_start(block: Column) -> Column:
+    """The first word of a block of its source; the products pass 64 bits for sources of 10**11 words."""
+    return F.call_function("div", block.cast("decimal(19,0)") * F.col("source_size"), F.col("_blocks").cast("decimal(19,0)"))
+
+
+def _block_of(word: Column) -> Column:
+    """The block that holds a word of its source."""
+    return F.call_function("div", (word + 1).cast("decimal(19,0)") * F.col("_blocks") - 1, F.col("source_size").cast("decimal(19,0)"))
+
+
 def mix(documents: DataFrame, targets: DataFrame, key: str = "doc_id", most: int = 3) -> DataFrame:
     """Take words from each source until the mix holds ``target`` words of it.
 
@@ -114,11 +124,10 @@ def mix(documents: DataFrame, targets: DataFrame, key: str = "doc_id", most: int
     placed = placed.join(sources.select(F.col("source").alias("_s2"), "_blocks", "source_size"), F.col("source").eqNullSafe(F.col("_s2")))
     end = F.col("_end") + F.col("_before")
     # Block b holds the words from floor(b * size / blocks) on.
-    first = F.expr("((_first + 1) * _blocks - 1) div source_size")
-    last = F.expr("(_stop * _blocks - 1) div source_size")
+    first, last = _block_of(F.col("_first")), _block_of(F.col("_stop") - 1)
     shares = placed.select(key, "source", "size", "_blocks", "source_size", (end - F.col("size")).alias("_first"), end.alias("_stop"))
     shares = shares.select("*", F.explode(F.sequence(first, last)).alias("_block"))
-    shares = shares.withColumn("_words", F.least("_stop", F.expr("((_block + 1) * source_size) div _blocks")) - F.greatest("_first", F.expr("(_block * source_size) div _blocks")))
+    shares = shares.withColumn("_words", F.least("_stop", _block_start(F.col("_block") + 1)) - F.greatest("_first", _block_start(F.col("_block"))))
     taken = (
         shares.join(times.select(F.col("source").alias("_s"), F.col("_block").alias("_k"), "_times"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("_block") == F.col("_k")))
         .groupBy(F.col(key).alias("_key"), F.col("size").alias("_size"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adstar.llm import jaccard_join, language, mixing, neighbours, periodic_runs, phrases, piece_sampling, repeated_text, token_files, toxicity, vector_copies
+from adstar.llm import jaccard_join, language, mixing, neighbours, periodic_runs, phrases, piece_sampling, repeated_text, samples, token_files, toxicity, vector_copies
 from adstar.session import materialize, scratch_dir
 
 
@@ -28,7 +28,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside fold 0 of 5."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
-    model = toxicity.fit_sample(documents.join(labels, "doc_id"), "text", "toxic", "doc_id")
+    # Which texts are learned from is decided on the labels alone, so that no other text is moved.
+    drawn = samples.least_hashes(labels, toxicity.sample_hash("doc_id"), 12_000).orderBy(toxicity.sample_hash("doc_id")).limit(24_000)
+    model = toxicity.fit_sample(documents.join(F.broadcast(drawn), "doc_id"), "text", "toxic", "doc_id")
     scored = documents.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.toxicity_score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def pieces(column: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -63,4 +63,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 def powers(base: int, count: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``count``."""
-    return _powers(base % 2**64, 1 << max(10, (count - 1).bit_length()))[:count]
+    size = 1 << max(10, (count - 1).bit_length())
+    # Only what many pieces share is kept; the powers for one very long text are not.
+    made = _powers if size <= 2 * PIECE_BYTES else _powers.__wrapped__
+    return made(base % 2**64, size)[:count]

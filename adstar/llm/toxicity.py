@@ -20,6 +20,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -27,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adstar.llm.samples import least_hashes
+
 #: Insults known before any training; training re-weighs them and adds the stems it finds.
 INSULTS = "idiot moron stupid dumb loser scum trash worthless pathetic disgusting vermin bastard bitch asshole retard".split()
 ANNOUNCE = frozenset("will gonna shall going must should 'll werde wird voy vais".split())
@@ -43,47 +46,48 @@ THREAT_WEIGHT, TARGET_FACTOR, NEGATED_FACTOR, REPORTED_FACTOR = 4.0, 2.0, 0.0, 0
 STEM_LETTERS = range(4, 9)
 
 
-def _insult(state: int, word: str, weight: float) -> tuple[int, float]:
-    return state, weight
-
-
-def _threat(state: int, word: str, weight: float) -> tuple[int, float]:
+def _threat(state: int, word: str) -> tuple[int, float]:
     """State counts down the words left in which an announced harm still counts."""
     if word in ANNOUNCE:
         return 3, 0.0
     return max(0, state - 1), THREAT_WEIGHT if state and word in HARM else 0.0
 
 
-def _target(state: int, word: str, weight: float) -> tuple[int, float]:
+def _target(state: int, word: str) -> tuple[int, float]:
     state = 4 if word in TARGET else max(0, state - 1)
     return state, TARGET_FACTOR if state else 1.0
 
 
-def _negation(state: int, word: str, weight: float) -> tuple[int, float]:
+def _negation(state: int, word: str) -> tuple[int, float]:
     state = 4 if word in NEGATE else 0 if word in CONTRAST else max(0, state - 1)
     return state, NEGATED_FACTOR if state else 1.0
 
 
-def _reported(state: int, word: str, weight: float) -> tuple[int, float]:
+def _reported(state: int, word: str) -> tuple[int, float]:
     state = 1 if word in REPORT else 0 if word in CONTRAST else state
     return state, REPORTED_FACTOR if state else 1.0
 
 
-ADDING, SCALING = (_insult, _threat), (_target, _negation, _reported)
+SCALING = (_target, _negation, _reported)
+#: The words that change a state.  All others act alike.
+STATE_WORDS = ANNOUNCE | HARM | TARGET | NEGATE | CONTRAST | REPORT
+START = (0, 0, 0, 0)
+
+
+@cache
+def _composed(states: tuple[int, ...], word: str) -> tuple[tuple[int, ...], float, float]:
+    """One transition of all transducers together: the next states, the threat's weight, and the factor on all weight."""
+    threat, emitted = _threat(states[0], word)
+    moves = [step(state, word) for step, state in zip(SCALING, states[1:], strict=True)]
+    return (threat, *(state for state, _ in moves)), emitted, math.prod(factor for _, factor in moves)
 
 
 def clause_score(words: list[str], weights: list[float]) -> float:
-    """The weight along the composed automaton's path over one clause."""
-    states, total = [0] * (len(ADDING) + len(SCALING)), 0.0
+    """The weight along the composed automaton's path over one clause; ``weights`` are the insult transducer's."""
+    states, total = START, 0.0
     for word, weight in zip(words, weights, strict=True):
-        emitted, factor = 0.0, 1.0
-        for i, step in enumerate(ADDING):
-            states[i], out = step(states[i], word, weight)
-            emitted += out
-        for i, step in enumerate(SCALING, len(ADDING)):
-            states[i], out = step(states[i], word, weight)
-            factor *= out
-        total += emitted * factor
+        states, threat, factor = _composed(states, word if word in STATE_WORDS else "")
+        total += (weight + threat) * factor
     return total
 
 
@@ -123,10 +127,9 @@ class ToxicityModel:
             start = end - length + 1
             if start < done or (start and (text[start - 1].isalnum())):
                 continue
-            left = max((text.rfind(c, max(0, start - 400), start) for c in ".!?;:\n|"), default=-1) + 1
-            left = max(left, done, start - 400)
+            left = max(max(text.rfind(c, max(done, 0), start) for c in ".!?;:\n|") + 1, done, 0)
             stop = CLAUSE_END.search(text, end)
-            done = min(stop.start() if stop else len(text), end + 400)
+            done = stop.start() if stop else len(text)
             words = WORD.findall(text, left, done)
             total += clause_score(words, [self.weight(w) for w in words])
         per_word = 600.0 * total / (len(text) + 60)
@@ -183,6 +186,11 @@ def fit(texts: list[str], toxic: list[int], least_texts: int = 3) -> ToxicityMod
     return ToxicityModel(base | found, w)
 
 
+def sample_hash(key: str) -> Column:
+    """The hash that decides which labelled texts are learned from."""
+    return F.xxhash64(F.lit(7), key)
+
+
 def fit_sample(labelled: DataFrame, text: str, label: str, key: str, rows: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
     """Fit on a bounded sample: the first ``rows`` labelled texts by a hash of ``key``.
 
@@ -190,8 +198,8 @@ def fit_sample(labelled: DataFrame, text: str, label: str, key: str, rows: int =
     with a null text or label do too.
     """
     sample = (
-        labelled.where(F.col(label).isin(0, 1) & (F.length(text) <= max_chars))
-        .select(F.col(text).alias("t"), F.col(label).cast("int").alias("y"), F.xxhash64(F.lit(7), key).alias("h"), F.col(key).alias("k"))
+        least_hashes(labelled.where(F.col(label).isin(0, 1)), sample_hash(key), rows).where(F.length(text) <= max_chars)
+        .select(F.col(text).alias("t"), F.col(label).cast("int").alias("y"), sample_hash(key).alias("h"), F.col(key).alias("k"))
         .orderBy("h", "k", "t", "y")
         .limit(rows)
         .toPandas()
