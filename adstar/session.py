@@ -40,6 +40,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_dir`` named in this run, once nothing reads it any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 _temporary: list[list[str]] = []
 
 
@@ -54,10 +60,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in _temporary.pop():
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(conf).delete(folder, True)
+            delete_scratch(spark, path)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
