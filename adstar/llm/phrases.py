@@ -10,6 +10,7 @@ What has reached the least count is told to the tasks as a bit table of fixed si
 another's bit lets a phrase be counted without need, but none is missed and no count changes.
 
 Texts are split into words once and kept as the words' 64-bit hashes, with a zero after each piece.
+Phrases are counted by a 64-bit hash as well; only the frequent ones are spelled out, by a last scan.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from adstar.llm.text_arrays import flat_bytes, mix64, pieces
-from adstar.session import materialize, scratch_dir
+from adstar.session import delete_scratch, materialize, scratch_dir
 
 SHARDS = 4
 BITS = 27  # the bit table holds 2**27 bits, 16 MB
@@ -38,7 +39,8 @@ _PLACE = mix64(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)
 
 #: Texts (``name`` is the kind, ``codes`` all words) and, in shard -1, the dictionary (``name`` is the word).
 SPLIT = "shard int, name string, codes binary, code bigint"
-COUNTS = "kind string, words array<bigint>, code bigint, count bigint"
+COUNTS = "code bigint, words int, count bigint"
+SPELLED = "code bigint, kind string, parts array<bigint>"
 
 
 def _splitter(text_bytes: int):
@@ -84,8 +86,11 @@ def _parts_frequent(table: np.ndarray, codes: np.ndarray, at: np.ndarray) -> np.
     return frequent[at] & frequent[at + 1]
 
 
-def _counter(longest: int, now, before, first_cycle: bool, limit: int):
-    """Count the phrases that the bit table ``now`` makes active, but the one of a cycle ago, ``before``, did not yet."""
+def _scanner(longest: int, now, before, first_cycle: bool, limit: int, spell: bool = False):
+    """Count the phrases that the bit table ``now`` makes active, but the one of a cycle ago, ``before``, did not yet.
+
+    With ``spell``, list kind and words of the phrases in ``now`` instead.
+    """
 
     def phrases(names: pa.Array, kind: np.ndarray, word: np.ndarray, table, earlier) -> Iterator[pa.RecordBatch]:
         # The code of a phrase is the sum of its words' hashes by place, on top of its kind's, mixed.
@@ -103,11 +108,14 @@ def _counter(longest: int, now, before, first_cycle: bool, limit: int):
                     active = at[new[at]]
             sums[at] += mix64(word[at + size - 1] * _PLACE[size])
             codes[at] = mix64(sums[at])
-            if len(active):
-                code, first, count = np.unique(codes[active], return_index=True, return_counts=True)
-                words = word[active[first][:, None] + np.arange(size)].view(np.int64).ravel()
-                words = pa.ListArray.from_arrays(pa.array(np.arange(len(code) + 1) * size, pa.int32()), pa.array(words))
-                yield pa.record_batch([names.take(pa.array(kind[active[first]])), words, pa.array(code.view(np.int64)), pa.array(count)], ["kind", "words", "code", "count"])
+            if spell:
+                code, first = np.unique(codes[at], return_index=True)
+                first = at[first[_frequent(table, code)]]
+                parts = pa.array(word[first[:, None] + np.arange(size)].view(np.int64).ravel())
+                parts = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * size, pa.int32()), parts)
+                yield pa.record_batch([pa.array(codes[first].view(np.int64)), names.take(pa.array(kind[first])), parts], ["code", "kind", "parts"])
+            elif len(active):
+                yield _counts(*np.unique(codes[active], return_counts=True), size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, earlier = (np.frombuffer(zlib.decompress(b.value), np.uint8) if b else None for b in (now, before))
@@ -115,10 +123,14 @@ def _counter(longest: int, now, before, first_cycle: bool, limit: int):
             data, bounds = flat_bytes(batch["codes"])
             word, encoded = data.view(np.uint64), batch["name"].dictionary_encode()
             names, kind = encoded.dictionary, np.repeat(encoded.indices.to_numpy(), np.diff(bounds) // 8)
-            if first_cycle and len(names):
-                total = np.bincount(kind[word != 0], minlength=len(names))
-                none = pa.array([[]] * len(names), pa.list_(pa.int64()))
-                yield pa.record_batch([names, none, pa.array(np.zeros(len(names), np.int64)), pa.array(total)], ["kind", "words", "code", "count"])
+            if len(names) and (spell or first_cycle):
+                # The empty phrase of a kind stands for all its words.
+                code = mix64(np.fromiter((xxhash.xxh64_intdigest(k) for k in names.to_pylist()), np.uint64, len(names)))
+                if spell:
+                    none = pa.array([[]] * len(names), pa.list_(pa.int64()))
+                    yield pa.record_batch([pa.array(code.view(np.int64)), names, none], ["code", "kind", "parts"])
+                else:
+                    yield _counts(code, np.bincount(kind[word != 0], minlength=len(names)), 0)
             # Each portion ends with a piece, so no phrase is cut.
             ends, start = np.flatnonzero(word == 0) + 1, 0
             while start < len(word):
@@ -129,6 +141,10 @@ def _counter(longest: int, now, before, first_cycle: bool, limit: int):
     return run
 
 
+def _counts(code: np.ndarray, count: np.ndarray, words: int) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(code.view(np.int64)), pa.array(np.full(len(code), words, np.int32)), pa.array(count)], ["code", "words", "count"])
+
+
 def _bit_table(counts: DataFrame) -> bytes:
     """The bits of all phrases in ``counts``, compressed; what reaches the driver is bounded by the table's size."""
     at = F.col("code").bitwiseAND((1 << BITS) - 1)
@@ -153,23 +169,30 @@ def frequent_phrases(texts: DataFrame, kind: str, text: str, least: int = 100, l
     rows.mapInArrow(_splitter(TEXT_BYTES), SPLIT).write.partitionBy("shard").option("compression", "zstd").parquet(path)
     split = spark.read.schema(SPLIT).parquet(path)
 
-    counts, tables, step = None, [None], 0
+    counts, stored, tables, step = None, [], [None], 0
     while step < SHARDS or tables[step] is not tables[step - SHARDS]:
         now, before = tables[step], tables[step - SHARDS] if step >= SHARDS else None
-        counter = _counter(longest, now, before, step < SHARDS, WORDS)
-        found = split.where(F.col("shard") == step % SHARDS).select("name", "codes").mapInArrow(counter, COUNTS).withColumn("since", F.lit(step))
+        scanner = _scanner(longest, now, before, step < SHARDS, WORDS)
+        found = split.where(F.col("shard") == step % SHARDS).select("name", "codes").mapInArrow(scanner, COUNTS).withColumn("since", F.lit(step))
         found = found if counts is None else found.union(counts)
-        found = found.groupBy("kind", "words", "code").agg(F.sum("count").alias("count"), F.min("since").alias("since"))
+        found = found.groupBy("code", "words").agg(F.sum("count").alias("count"), F.min("since").alias("since"))
         # A phrase that was first seen a cycle ago is complete; if it is rare, it is done with.
         complete = F.col("since") <= step - SHARDS + 1
-        counts = materialize(found.where((F.col("count") >= least) | ~complete | (F.size("words") == 0)), "phrase-counts")
-        table = _bit_table(counts.where((F.col("count") >= least) & F.size("words").between(1, longest - 1)))
+        stored.append(scratch_dir(spark, "phrase-counts"))
+        found.where((F.col("count") >= least) | ~complete | (F.col("words") == 0)).write.parquet(stored[-1])
+        counts = spark.read.schema(found.schema).parquet(stored[-1])
+        if step:
+            delete_scratch(spark, stored[-2])
+        table = _bit_table(counts.where((F.col("count") >= least) & F.col("words").between(1, longest - 1)))
         tables.append(now if now and now.value == table else spark.sparkContext.broadcast(table))
         if before and before is not tables[step - SHARDS + 1]:
             before.destroy()  # the counts are stored, so no task needs it again
         step += 1
 
-    counts = counts.where("count > 0").where((F.col("count") >= least) | (F.size("words") == 0))
+    counts = counts.where("count > 0").where((F.col("count") >= least) | (F.col("words") == 0))
+    table = spark.sparkContext.broadcast(_bit_table(counts.where("words > 0")))
+    spelled = split.where("shard >= 0").select("name", "codes").mapInArrow(_scanner(longest, table, None, False, WORDS, spell=True), SPELLED)
+    counts = materialize(spelled.distinct().join(counts, "code").select("kind", F.col("parts").alias("words"), "count"), "frequent-phrases")
     used = counts.where(F.size("words") == 1).select(F.element_at("words", 1).alias("word")).distinct()
     return _spelled(counts, split.where("shard = -1").select(F.col("code").alias("word"), "name").join(used, "word", "left_semi"), kind, texts.schema[kind].dataType)
 
