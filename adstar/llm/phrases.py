@@ -10,7 +10,8 @@ What has reached the least count is told to the tasks as a bit table of fixed si
 another's bit lets a phrase be counted without need, but none is missed and no count changes.
 
 Texts are split into words once and kept as the words' 64-bit hashes, with a zero after each piece.
-Phrases are counted by a 64-bit hash as well; only the frequent ones are spelled out, by a last scan.
+Phrases are counted by a 64-bit hash as well, next to which the last word is kept.  Taking that word off
+the hash leaves the hash of the phrase before it, so frequent phrases are spelled out from the counts alone.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from adstar.llm.text_arrays import flat_bytes, mix64, pieces
+from adstar.llm.text_arrays import flat_bytes, mix64, pieces, unmix64
 from adstar.session import delete_scratch, materialize, scratch_dir
 
 SHARDS = 4
@@ -37,10 +37,9 @@ WORDS = 1 << 19  # words whose phrases are counted at once
 _READ = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 _PLACE = mix64(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)
 
-#: Texts (``name`` is the kind, ``codes`` all words) and, in shard -1, the dictionary (``name`` is the word).
+#: Texts (``name`` is the kind, ``codes`` all words) and, in shard -1, the dictionary (``name`` is the word or kind).
 SPLIT = "shard int, name string, codes binary, code bigint"
-COUNTS = "code bigint, words int, count bigint"
-SPELLED = "code bigint, kind string, parts array<bigint>"
+COUNTS = "code bigint, words int, last bigint, count bigint"
 
 
 def _splitter(text_bytes: int):
@@ -56,10 +55,16 @@ def _splitter(text_bytes: int):
                 coded = [np.fromiter(map(code.__getitem__, text), np.uint64, len(text)).tobytes() for text in texts]
                 yield _rows(part["shard"], part["kind"], coded, [None] * len(part))
                 yield _rows([-1] * len(words), [w.decode() for w in words], [None] * len(words), hashes.view(np.int64))
+                kinds = part["kind"].unique()
+                yield _rows([-1] * len(kinds), kinds, [None] * len(kinds), mix64(_kind_hashes(kinds)).view(np.int64))
 
     return run
 
 
+def _kind_hashes(kinds: pa.Array) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(k) for k in kinds.to_pylist()), np.uint64, len(kinds))
+
+
 def _rows(shard, name, codes, code) -> pa.RecordBatch:
     return pa.record_batch([pa.array(shard, pa.int32()), pa.array(name, pa.string()), pa.array(codes, pa.binary()), pa.array(code, pa.int64())], ["shard", "name", "codes", "code"])
 
@@ -86,15 +91,12 @@ def _parts_frequent(table: np.ndarray, codes: np.ndarray, at: np.ndarray) -> np.
     return frequent[at] & frequent[at + 1]
 
 
-def _scanner(longest: int, now, before, first_cycle: bool, limit: int, spell: bool = False):
-    """Count the phrases that the bit table ``now`` makes active, but the one of a cycle ago, ``before``, did not yet.
-
-    With ``spell``, list kind and words of the phrases in ``now`` instead.
-    """
+def _scanner(longest: int, now, before, first_cycle: bool, limit: int):
+    """Count the phrases that the bit table ``now`` makes active, but the one of a cycle ago, ``before``, did not yet."""
 
-    def phrases(names: pa.Array, kind: np.ndarray, word: np.ndarray, table, earlier) -> Iterator[pa.RecordBatch]:
+    def phrases(start: np.ndarray, word: np.ndarray, table, earlier) -> Iterator[pa.RecordBatch]:
         # The code of a phrase is the sum of its words' hashes by place, on top of its kind's, mixed.
-        sums = np.fromiter((xxhash.xxh64_intdigest(k) for k in names.to_pylist()), np.uint64, len(names))[kind]
+        sums = start.copy()
         at = counted = np.flatnonzero(word)
         active = at if first_cycle else at[:0]
         codes = np.zeros(len(word), np.uint64)
@@ -108,41 +110,44 @@ def _scanner(longest: int, now, before, first_cycle: bool, limit: int, spell: bo
                     active = at[new[at]]
             sums[at] += mix64(word[at + size - 1] * _PLACE[size])
             codes[at] = mix64(sums[at])
-            if spell:
-                code, first = np.unique(codes[at], return_index=True)
-                first = at[first[_frequent(table, code)]]
-                parts = pa.array(word[first[:, None] + np.arange(size)].view(np.int64).ravel())
-                parts = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * size, pa.int32()), parts)
-                yield pa.record_batch([pa.array(codes[first].view(np.int64)), names.take(pa.array(kind[first])), parts], ["code", "kind", "parts"])
-            elif len(active):
-                yield _counts(*np.unique(codes[active], return_counts=True), size)
+            if len(active):
+                code = codes[active]
+                order = np.argsort(code)
+                code = code[order]
+                first = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+                yield _counts(code[first], size, word[active[order[first]] + size - 1], np.diff(first, append=len(code)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, earlier = (np.frombuffer(zlib.decompress(b.value), np.uint8) if b else None for b in (now, before))
         for batch in batches:
             data, bounds = flat_bytes(batch["codes"])
             word, encoded = data.view(np.uint64), batch["name"].dictionary_encode()
-            names, kind = encoded.dictionary, np.repeat(encoded.indices.to_numpy(), np.diff(bounds) // 8)
-            if len(names) and (spell or first_cycle):
+            hashes, kind = _kind_hashes(encoded.dictionary), np.repeat(encoded.indices.to_numpy(), np.diff(bounds) // 8)
+            if len(hashes) and first_cycle:
                 # The empty phrase of a kind stands for all its words.
-                code = mix64(np.fromiter((xxhash.xxh64_intdigest(k) for k in names.to_pylist()), np.uint64, len(names)))
-                if spell:
-                    none = pa.array([[]] * len(names), pa.list_(pa.int64()))
-                    yield pa.record_batch([pa.array(code.view(np.int64)), names, none], ["code", "kind", "parts"])
-                else:
-                    yield _counts(code, np.bincount(kind[word != 0], minlength=len(names)), 0)
+                code = mix64(hashes)
+                yield _counts(code, 0, code, np.bincount(kind[word != 0], minlength=len(code)))
             # Each portion ends with a piece, so no phrase is cut.
             ends, start = np.flatnonzero(word == 0) + 1, 0
             while start < len(word):
                 stop = int(ends[min(np.searchsorted(ends, start + limit), len(ends) - 1)])
-                yield from phrases(names, kind[start:stop], word[start:stop], table, earlier)
+                yield from phrases(hashes[kind[start:stop]], word[start:stop], table, earlier)
                 start = stop
 
     return run
 
 
-def _counts(code: np.ndarray, count: np.ndarray, words: int) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(code.view(np.int64)), pa.array(np.full(len(code), words, np.int32)), pa.array(count)], ["code", "words", "count"])
+def _counts(code: np.ndarray, words: int, last: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    columns = [code.view(np.int64), np.full(len(code), words, np.int32), last.view(np.int64), count]
+    return pa.record_batch(list(map(pa.array, columns)), ["code", "words", "last", "count"])
+
+
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``before``, the code of each phrase without its last word, by undoing what ``_scanner`` added for that word."""
+    for batch in batches:
+        code, last = (batch[name].to_numpy().view(np.uint64) for name in ("code", "last"))
+        before = mix64(unmix64(code) - mix64(last * _PLACE[batch["words"].to_numpy()]))
+        yield batch.append_column("before", pa.array(before.view(np.int64)))
 
 
 def _bit_table(counts: DataFrame) -> bytes:
@@ -175,7 +180,7 @@ def frequent_phrases(texts: DataFrame, kind: str, text: str, least: int = 100, l
         scanner = _scanner(longest, now, before, step < SHARDS, WORDS)
         found = split.where(F.col("shard") == step % SHARDS).select("name", "codes").mapInArrow(scanner, COUNTS).withColumn("since", F.lit(step))
         found = found if counts is None else found.union(counts)
-        found = found.groupBy("code", "words").agg(F.sum("count").alias("count"), F.min("since").alias("since"))
+        found = found.groupBy("code", "words", "last").agg(F.sum("count").alias("count"), F.min("since").alias("since"))
         # A phrase that was first seen a cycle ago is complete; if it is rare, it is done with.
         complete = F.col("since") <= step - SHARDS + 1
         stored.append(scratch_dir(spark, "phrase-counts"))
@@ -189,22 +194,25 @@ def frequent_phrases(texts: DataFrame, kind: str, text: str, least: int = 100, l
             before.destroy()  # the counts are stored, so no task needs it again
         step += 1
 
-    counts = counts.where("count > 0").where((F.col("count") >= least) | (F.col("words") == 0))
-    table = spark.sparkContext.broadcast(_bit_table(counts.where("words > 0")))
-    spelled = split.where("shard >= 0").select("name", "codes").mapInArrow(_scanner(longest, table, None, False, WORDS, spell=True), SPELLED)
-    counts = materialize(spelled.distinct().join(counts, "code").select("kind", F.col("parts").alias("words"), "count"), "frequent-phrases")
-    used = counts.where(F.size("words") == 1).select(F.element_at("words", 1).alias("word")).distinct()
-    return _spelled(counts, split.where("shard = -1").select(F.col("code").alias("word"), "name").join(used, "word", "left_semi"), kind, texts.schema[kind].dataType)
-
-
-def _spelled(counts: DataFrame, dictionary: DataFrame, kind: str, kind_type: DataType) -> DataFrame:
-    """Phrases with their words spelled out, and kinds as they were given."""
-    each = counts.select("kind", "words", "count", F.posexplode_outer("words").alias("place", "word"))
-    each = each.join(dictionary.groupBy("word").agg(F.min("name").alias("name")), "word", "left")
-    names = F.array_sort(F.collect_list(F.struct("place", "name")))
-    phrase = F.array_join(F.transform(names, lambda w: w["name"]), " ").alias("phrase")
-    given = F.when(F.col("kind") != "", F.substring("kind", 2, 2**31 - 1)).cast(kind_type).alias(kind)
-    return each.groupBy("kind", "words", "count").agg(phrase).select(given, "phrase", F.size("words").alias("words"), "count")
+    frequent = counts.where("count > 0").where((F.col("count") >= least) | (F.col("words") == 0)).select("code", "words", "last", "count")
+    dictionary = split.where("shard = -1").select(F.col("code").alias("last"), "name").join(frequent.select("last").distinct(), "last", "left_semi")
+    frequent = frequent.mapInArrow(_shortened, f"{COUNTS}, before bigint").join(dictionary.groupBy("last").agg(F.min("name").alias("name")), "last")
+    phrases = _spelled(materialize(frequent, "frequent-phrases"), longest)
+    given = F.when(F.col("kind") != "", F.substring("kind", 2, 2**31 - 1)).cast(texts.schema[kind].dataType).alias(kind)
+    return phrases.select(given, "phrase", "words", "count")
+
+
+def _spelled(frequent: DataFrame, longest: int) -> DataFrame:
+    """Put each phrase together from the one before its last word, which is at least as frequent, and that word."""
+    level = frequent.where("words = 0").select("code", F.col("name").alias("kind"), F.lit("").alias("phrase"), "words", "count")
+    phrases = level
+    for size in range(1, longest + 1):
+        start = level.select(F.col("code").alias("before"), "kind", F.col("phrase").alias("start"))
+        phrase = F.concat("start", F.lit(" " if size > 1 else ""), "name").alias("phrase")
+        level = frequent.where(F.col("words") == size).join(start, "before").select("code", "kind", phrase, "words", "count")
+        level = materialize(level, "spelled-phrases")
+        phrases = phrases.union(level)
+    return phrases
 
 
 def top_phrases(frequent: DataFrame, kind: str, top: int) -> DataFrame:

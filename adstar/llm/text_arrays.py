@@ -45,6 +45,14 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def unmix64(x: np.ndarray) -> np.ndarray:
+    """The values that ``mix64`` scrambled."""
+    back = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    x = (x ^ (x >> np.uint64(32))) * back
+    x = (x ^ (x >> np.uint64(32))) * back
+    return x ^ (x >> np.uint64(32))
+
+
 def words_at(data: np.ndarray) -> np.ndarray:
     """The 8 bytes that start at each position as one integer; positions past the end read zeros."""
     x = np.zeros(len(data) + 8, np.uint64)
