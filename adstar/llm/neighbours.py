@@ -6,7 +6,8 @@ shards' best are merged.  Insertion and search walk the graph for many vectors a
 their beams at a time.
 
 Inner product isn't a distance, so vectors get one more coordinate that brings all to the same length;
-on those, the largest inner product is the nearest neighbour.  Equal vectors are indexed once, as
+on those, the largest inner product is the nearest neighbour.  Next to a very long vector all others
+would look alike, so a shard only holds vectors of similar magnitude.  Equal vectors are indexed once, as
 copies would only point at each other.
 """
 
@@ -167,14 +168,14 @@ class Graph:
         return graph
 
 
-def _index_shard(longest: float):
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("first")
-        vectors = np.stack(rows["v"].to_numpy()).astype(np.float64) / longest
-        rest = np.sqrt(np.maximum(0, 1 - (vectors**2).sum(axis=1)))
-        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "ids": [rows["first"].tolist()], "graph": [Graph(np.column_stack([vectors, rest])).pack()]})
-
-    return build
+def _index_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("first")
+    vectors = np.stack(rows["v"].to_numpy()).astype(np.float64)
+    vectors /= np.abs(vectors).max()
+    vectors /= np.sqrt((vectors**2).sum(axis=1).max()) * (1 + 1e-9)
+    rest = np.sqrt(np.maximum(0, 1 - (vectors**2).sum(axis=1)))
+    graph = Graph(np.column_stack([vectors, rest])).pack()
+    return rows[["width", "band", "shard"]].head(1).assign(ids=[rows["first"].tolist()], graph=[graph])
 
 
 def _search_shards(count: int):
@@ -182,8 +183,9 @@ def _search_shards(count: int):
         for batch in batches:
             for _, row in batch.iterrows():
                 graph, ids = Graph.unpack(row["graph"]), np.asarray(row["ids"])
-                queries = np.stack(row["queries"]).astype(np.float32)
-                queries = np.column_stack([queries, np.zeros(len(queries), np.float32)])
+                queries = np.stack(row["queries"]).astype(np.float64)
+                queries /= np.abs(queries).max(axis=1, keepdims=True)  # the order of its neighbours stays
+                queries = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
                 found = graph.search(queries, count)
                 at, hit = np.nonzero(found != NONE)
                 yield pd.DataFrame({"query_id": np.asarray(row["query_ids"])[at], "first": ids[found[at, hit]]})
@@ -197,7 +199,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, key: str =
     Both tables hold ``key`` and ``vector``; a query doesn't find the row of its own key.  ``score`` is
     the inner product in double precision, ties go to the smaller key.  With no more than ``count``
     candidates, all are returned.  Null keys and vectors that are null, zero, or hold null or
-    non-finite components take no part.  All vectors must have one length.
+    non-finite components take no part.  A query finds vectors with as many components as its own.
     """
     sound = F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
 
@@ -208,23 +210,28 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, key: str =
     rows, asked = clean(vectors), clean(queries)
     # Equal vectors are one entry.  A query can use only the first count + 1 copies, its own among them.
     firsts = rows.groupBy("v").agg(F.min("id").alias("first"))
-    firsts = materialize(firsts, "vectors")
-    size = firsts.agg(F.count("*"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).first()
-    shards = max(1, math.ceil(size[0] / shard_rows))
-    placed = firsts.withColumn("shard", F.pmod(F.xxhash64(F.lit(5), "first"), F.lit(shards)).cast("int"))
-    index = placed.groupBy("shard").applyInPandas(_index_shard(math.sqrt(size[1] or 1.0) * (1 + 1e-9)), "shard int, ids array<bigint>, graph binary")
+    # A band spans two orders of magnitude, and vectors of length 1 are in the middle of theirs.
+    squares = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
+    band = F.round(F.log10(F.greatest(F.least(squares, F.lit(1e308)), F.lit(1e-307))) / 4).cast("int")
+    firsts = materialize(firsts.select("v", "first", F.size("v").alias("width"), band.alias("band")), "vectors")
+    bands = firsts.groupBy("width", "band").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
+    bands = materialize(bands, "vector-bands")
+    placed = firsts.join(bands, ["width", "band"]).withColumn("shard", F.pmod(F.xxhash64(F.lit(5), "first"), "shards").cast("int"))
+    place = ["width", "band", "shard"]
+    index = placed.groupBy(*place).applyInPandas(_index_shard, "width int, band int, shard int, ids array<bigint>, graph binary")
     index = materialize(index, "vector-index")
 
-    # Every block of queries meets every shard.
-    blocks = asked.groupBy(F.pmod(F.xxhash64(F.lit(9), "id"), F.lit(max(1, math.ceil(asked.count() / (4 * BATCH))))).alias("block"))
-    blocks = blocks.agg(F.collect_list("id").alias("query_ids"), F.collect_list("v").alias("queries"))
-    blocks = blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    found = blocks.join(index, "shard").select("query_ids", "queries", "ids", "graph").mapInPandas(_search_shards(count + 1), "query_id bigint, first bigint")
+    # Every block of queries meets every shard of vectors with as many components.
+    block = F.pmod(F.xxhash64(F.lit(9), "id"), F.lit(max(1, math.ceil(asked.count() / (4 * BATCH)))))
+    blocks = asked.groupBy(F.size("v").alias("width"), block.alias("block"))
+    blocks = blocks.agg(F.collect_list("id").alias("query_ids"), F.collect_list("v").alias("queries")).join(bands, "width")
+    blocks = blocks.select("width", "band", "query_ids", "queries", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    found = blocks.join(index, place).select("query_ids", "queries", "ids", "graph").mapInPandas(_search_shards(count + 1), "query_id bigint, first bigint")
 
-    exact = found.join(firsts, "first").join(asked.select(F.col("id").alias("query_id"), F.col("v").alias("q")), "query_id").select("query_id", "first", dot.alias("score"))
+    exact = found.join(firsts.select("first", "v"), "first").join(asked.select(F.col("id").alias("query_id"), F.col("v").alias("q")), "query_id").select("query_id", "first", dot.alias("score"))
     best = exact.withColumn("_n", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "first"))).where(F.col("_n") <= count + 1)
     ranked = Window.partitionBy("first").orderBy("id")
-    copies = rows.join(firsts, "v").select("first", "id").withColumn("_c", F.row_number().over(ranked)).where(F.col("_c") <= count + 1)
+    copies = rows.join(firsts.select("first", "v"), "v").select("first", "id").withColumn("_c", F.row_number().over(ranked)).where(F.col("_c") <= count + 1)
     out = best.join(copies.select("first", "id"), "first").where("id <> query_id")
     out = out.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))).where(F.col("rank") <= count)
     return out.select("query_id", "rank", F.col("id").alias(key), "score")

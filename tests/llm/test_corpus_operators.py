@@ -206,6 +206,24 @@ def test_nearest_neighbours_recall(spark):
     assert neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_neighbours_beside_very_long_and_shorter_vectors(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(2000, 12))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 1e6
+    vectors[8] *= 1e200
+    others = [(3000, [1.0, 2.0]), (3001, [3.0, 1.0]), (3002, [-1.0, 0.0])]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + others, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest(frame, frame.where("vec_id % 50 = 0 or vec_id = 8"), count=10).toPandas()
+    hits = 0
+    for query in [8, *range(0, 2000, 50)]:
+        score = vectors @ (vectors[query] / np.abs(vectors[query]).max())
+        score[query] = -np.inf
+        hits += len(set(np.argsort(-score)[:10]) & set(found[found.query_id == query].vec_id))
+    assert hits >= 0.9 * 410
+    assert found[found.query_id == 3000].sort_values("rank")[["vec_id", "score"]].values.tolist() == [[3001, 5.0], [3002, -1.0]]
+
+
 def test_huffman_codes_are_optimal_and_reversible():
     counts = np.array([2**i for i in range(24)] + [0, 5])
     lengths = code_lengths(counts)
