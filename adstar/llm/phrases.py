@@ -32,6 +32,7 @@ SHARDS = 4
 BITS = 27  # the bit table holds 2**27 bits, 16 MB
 TEXT_BYTES = 4 << 20  # texts that are split into words at once
 WORDS = 1 << 19  # words whose phrases are counted at once
+PARTS = 256  # parts in which the phrases of a kind are ranked first
 
 #: A-Z become a-z, and marks that end a piece of text become line feeds.
 _READ = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
@@ -239,6 +240,9 @@ def top_phrases(frequent: DataFrame, kind: str, top: int) -> DataFrame:
     score = F.call_function("div", whole("count") * whole("n") * 1000, whole("left_count") * whole("right_count"))
     best = F.min(F.struct(score.alias("score"), "cut", F.col("left_count").alias("l"), F.col("right_count").alias("r"), "n", F.col("count").alias("a"))).alias("best")
     scored = cuts.groupBy("_kind", "_shown", "phrase").agg(best).select("_kind", F.col("_shown").alias(kind), "phrase", "best.*")
-    order = Window.partitionBy("_kind").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.select(kind, F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    # Each part of a kind's phrases sends on its best, so the last ranking sees at most PARTS * top phrases of a kind.
+    part_of_kind = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    for keys in (["_kind", part_of_kind], ["_kind"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return scored.select(kind, F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
