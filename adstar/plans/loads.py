@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from adstar.functions import CALENDAR_END, CALENDAR_START, parse_event_timestamp, parse_long
 from adstar.operators.cleaning import clean_events
+from adstar.operators.corrections import load_corrections
 from adstar.operators.dimensions import BANNER, CONTENT, LOCATION, USER, new_members
 from adstar.operators.facts import exclude_loaded, fact_output, malformed_new_facts, new_facts
 from adstar.operators.ingest import load_arrivals
 from adstar.operators.loading import latest_batch, plan_load, write_load
 from adstar.operators.pipeline import METRIC_COLUMNS, batch_metrics, fill_calendar, load_fetches
 from adstar.operators.selection import least_row
+from adstar.operators.summary import append_and_summarize, create_summary
 from adstar.plans import duckdb_rules as R
 from adstar.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from adstar.session import scratch_dir
@@ -160,6 +162,23 @@ def warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("fact_events").select(*FACT_COLUMNS)
 
 
+def fact_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the latest copy of every event of the feed in place of the stored fact; the facts written."""
+    t = Tables(spark, tables_dir)
+    stored = t.snapshot()
+    # Facts are replaced, so the warehouse needs its own; dimensions only gain members and are read in place.
+    wh = Warehouse(spark, scratch_dir(spark, "fact_corrections"), {k: v for k, v in stored.items() if k != "fact_events"}).create()
+    wh.append_facts(stored["fact_events"])
+    return load_corrections(wh, clean_events(t.banner_feed, keep=("fetch_id",)), [-F.col("fetch_id")])
+
+
+def daily_summary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed's new facts and refresh the stored daily summary; the summary rows of the days they fall on."""
+    wh = extended_warehouse(spark, tables_dir, "daily_summary_refresh")
+    create_summary(wh)
+    return append_and_summarize(wh, load_fact_events(spark, tables_dir))
+
+
 def calendar_extend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the missing calendar days up to the end of the range; the days inserted."""
     t = Tables(spark, tables_dir)
@@ -292,3 +311,26 @@ SELECT {R.calendar_columns('d')} FROM (
   SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS d
 ) WHERE {R.date_key('d')} NOT IN (SELECT time_sk FROM wh_calendar WHERE time_sk IS NOT NULL)
 """
+
+_LATEST_FACTS = _facts_sql(f"fetch_id DESC, {R.FACT_ORDER}", False, _IN_CALENDAR)
+_VALUES = [c for c in FACT_COLUMNS if c != "event_id"]
+
+FACT_CORRECTIONS_SQL = f"""
+WITH f AS ({_LATEST_FACTS}),
+copies AS (SELECT event_id, count(*) AS n FROM wh_events GROUP BY 1)
+SELECT f.event_id, CASE WHEN c.n IS NULL THEN 'inserted' ELSE 'updated' END AS action, {", ".join("f." + c for c in _VALUES)}
+FROM f LEFT JOIN copies c USING (event_id)
+WHERE NOT (coalesce(c.n, 0) = 1 AND EXISTS (
+  SELECT 1 FROM wh_events w WHERE w.event_id = f.event_id AND {" AND ".join(f"w.{c} IS NOT DISTINCT FROM f.{c}" for c in _VALUES)}
+))
+"""
+
+DAILY_SUMMARY_REFRESH_SQL = f"""
+WITH new AS ({LOAD_FACT_EVENTS_SQL}),
+facts AS (SELECT {", ".join(FACT_COLUMNS)} FROM new UNION ALL SELECT {", ".join(FACT_COLUMNS)} FROM wh_events)
+SELECT event_date, banner_sk, count(*) AS events, count(*) FILTER (event_name = 'impression') AS impressions,
+       count(*) FILTER (event_name = 'click') AS clicks, count(DISTINCT user_sk) AS users,
+       coalesce(sum(unit_value) FILTER (unit_name = 'seconds'), 0.0) AS dwell_seconds
+FROM facts WHERE EXISTS (SELECT 1 FROM new WHERE new.event_date IS NOT DISTINCT FROM facts.event_date)
+GROUP BY event_date, banner_sk
+"""

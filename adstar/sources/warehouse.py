@@ -104,6 +104,13 @@ class Warehouse:
         """The rows of a table that are stored under this root."""
         return self.spark.read.schema(schemas.nullable(schemas.WAREHOUSE[table])).parquet(self.path(table))
 
+    def facts_of(self, days: DataFrame) -> DataFrame:
+        """The facts of the ``days`` listed (column event_date, may be null); other partitions are not read."""
+        # At most one row per calendar day.
+        listed = [day for (day,) in days.select("event_date").distinct().collect()]
+        wanted = F.col("event_date").isin([day for day in listed if day is not None])
+        return self.read("fact_events").where(wanted | F.col("event_date").isNull() if None in listed else wanted)
+
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in schemas.WAREHOUSE}
 
