@@ -51,7 +51,7 @@ def date_spine(spark: SparkSession, start: dt.date | Column, end: dt.date | Colu
         if n <= 0:
             return spark.range(0).select(F.lit(None).cast("date").alias("date"))
         return spark.range(n).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
-    raise TypeError("date_spine takes two dates; use calendar_rows_between for column bounds")
+    raise TypeError("date_spine takes two dates")
 
 
 def calendar_rows(days: DataFrame, date_column: str = "date") -> DataFrame:

@@ -24,7 +24,8 @@ def summarize_days(facts: DataFrame) -> DataFrame:
 
 def read_summary(warehouse: Warehouse) -> DataFrame:
     """The stored summary."""
-    return warehouse.spark.read.schema(SUMMARY).parquet(warehouse.path("daily_summary"))
+    stored = warehouse.spark.read.schema(SUMMARY).parquet(warehouse.path("daily_summary"))
+    return stored.select("event_date", *[c for c in stored.columns if c != "event_date"])
 
 
 def _replace_days(warehouse: Warehouse, summary: DataFrame) -> None:
