@@ -86,12 +86,17 @@ def flat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each click with the last impression of the same banner that the same user saw before it.
+    """Each click with the last impression of the same banner that the same user saw before it."""
+    return attributed_clicks(Tables(spark, tables_dir).wh_events)
+
+
+def attributed_clicks(facts: DataFrame) -> DataFrame:
+    """The clicks among ``facts``, each with the last impression of its banner that its user saw before.
 
     Clicks and impressions are ordered together within user, banner and day; what a day starts with
     is carried over from the days before, of which there is one row each.
     """
-    events = Tables(spark, tables_dir).wh_events.where("event_name in ('click', 'impression')")
+    events = facts.where("event_name in ('click', 'impression')")
     clicks = F.col("event_name") == "click"
     columns = ["event_id", "user_sk", "banner_sk", F.col("event_timestamp").alias("at"), clicks.alias("is_click")]
     known = F.col("user_sk").isNotNull() & F.col("banner_sk").isNotNull() & F.col("event_timestamp").isNotNull()
