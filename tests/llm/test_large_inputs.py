@@ -3,10 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adstar.llm import language, mixing, samples, toxicity
+from adstar.llm import jaccard_join, language, mixing, samples, toxicity
 
 
 def test_blocks_of_a_source_of_1e14_words(spark):
@@ -60,3 +61,15 @@ def test_samples_stay_bounded(spark, monkeypatch):
     monkeypatch.setattr(language, "fit", lambda texts, names: taken.append(len(texts)))
     language.fit_sample(rows, "text", "lang", "id", rows=300)
     assert taken == [300]
+
+
+def test_large_unrelated_sets_are_told_apart_by_their_bitmaps():
+    random = np.random.default_rng(1)
+    shingles = lambda n: np.unique(random.integers(0, 2**63, n).astype(np.uint64))
+    one, other = shingles(4000), shingles(4200)
+    near = np.union1d(one[:-150], shingles(300))  # wider than ``one``: its bitmap is folded
+    hashes, bounds = np.concatenate([one, other, near]), np.cumsum([0, len(one), len(other), len(near)])
+    first, second, third = jaccard_join.wide_bitmaps(hashes, bounds)
+    most = (len(one) + len(other)) * 20 / 180  # differences of sets that are 80% alike
+    assert jaccard_join._differences(first, second) > most
+    assert jaccard_join._differences(first, third) <= len(np.setxor1d(one, near)) < most
