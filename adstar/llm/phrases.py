@@ -196,13 +196,18 @@ def frequent_phrases(texts: DataFrame, kind: str, text: str, least: int = 100, l
         step += 1
 
     frequent = counts.where("count > 0").where((F.col("count") >= least) | (F.col("words") == 0)).select("code", "words", "last", "count")
-    dictionary = split.where("shard = -1").select(F.col("code").alias("last"), "name").join(frequent.select("last").distinct(), "last", "left_semi")
-    frequent = frequent.mapInArrow(_shortened, f"{COUNTS}, before bigint").join(dictionary.groupBy("last").agg(F.min("name").alias("name")), "last")
+    frequent = frequent.mapInArrow(_shortened, f"{COUNTS}, before bigint").join(_dictionary(split), "last")
     phrases = _spelled(materialize(frequent, "frequent-phrases"), longest)
     given = F.when(F.col("kind") != "", F.substring("kind", 2, 2**31 - 1)).cast(texts.schema[kind].dataType).alias(kind)
     return phrases.select(given, "phrase", "words", "count")
 
 
+def _dictionary(split: DataFrame) -> DataFrame:
+    """Each word's hash as ``last`` and its ``name``, once, though every portion of text lists its words anew."""
+    words = split.where("shard = -1").select(F.col("code").alias("last"), "name").distinct()
+    return words.groupBy("last").agg(F.min("name").alias("name"))
+
+
 def _spelled(frequent: DataFrame, longest: int) -> DataFrame:
     """Put each phrase together from the one before its last word, which is at least as frequent, and that word."""
     level = frequent.where("words = 0").select("code", F.col("name").alias("kind"), F.lit("").alias("phrase"), "words", "count")

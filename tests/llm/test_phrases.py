@@ -61,3 +61,8 @@ def test_counts_and_scores(spark, monkeypatch, portion, bits):
 def test_empty_table(spark):
     frequent = phrases.frequent_phrases(spark.createDataFrame([], "lang string, text string"), "lang", "text")
     assert phrases.top_phrases(frequent, "lang", 10).collect() == []
+
+
+def test_a_word_listed_by_many_portions_is_in_the_dictionary_once(spark):
+    listed = [(-1, "tea", None, 5), (-1, "tea", None, 5), (-1, "cup", None, 7), (0, "=en", b"", None), (-1, "tea", None, 5)]
+    assert sorted(map(tuple, phrases._dictionary(spark.createDataFrame(listed, phrases.SPLIT)).collect())) == [(5, "tea"), (7, "cup")]
