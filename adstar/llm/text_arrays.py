@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 
 def pieces(column: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, pa.Array]]:
