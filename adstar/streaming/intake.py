@@ -11,6 +11,9 @@ so these are moved when the stream has ended.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,19 @@ FILE = "path string, modificationTime timestamp, length bigint, content binary"
 EVENTS = f"file_name string, {', '.join(f'{f} string' for f in RAW_FIELDS)}, batch bigint"
 TAKEN = "file_name string, place string, events bigint, batch bigint"
 PLACES = ("archive", "quarantine")
+LISTING_TASKS = 32
+
+
+@contextmanager
+def _listed_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark looks up a batch's files in a few tasks; else each file takes a task that reports to the driver."""
+    option = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(option)
+    spark.conf.set(option, LISTING_TASKS)
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
@@ -79,12 +95,13 @@ def take_in(spark: SparkSession, landing_dir: str, store_dir: str, files_per_tri
         if not fs.exists(mark):
             _store_batch(rows, landing_dir, store_dir, batch)
             fs.mkdirs(mark)
-        # At most ``files_per_trigger`` names.
-        for file in spark.read.schema(TAKEN).parquet(f"{store_dir}/files").where(F.col("batch") == batch).collect():
+        # At most ``files_per_trigger`` names.  Only this batch's folder is listed, however many came before.
+        for file in spark.read.schema("file_name string, place string").parquet(f"{store_dir}/files/batch={batch}").collect():
             _move(spark, f"{landing_dir}/{file.file_name}", f"{store_dir}/{file.place}/{file.file_name}")
 
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{store_dir}/progress")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with _listed_in_few_tasks(spark):
+        writer.trigger(availableNow=True).start().awaitTermination()
     for name in _empty_files(spark, landing_dir):
         _move(spark, f"{landing_dir}/{name}", f"{store_dir}/quarantine/{name}")
 

@@ -65,3 +65,21 @@ def test_a_stop_at_any_point_loses_and_repeats_nothing(spark, folders, monkeypat
     monkeypatch.undo()
     intake.take_in(spark, *folders, files_per_trigger=4)
     check(spark, *folders)
+
+
+def test_files_are_looked_up_in_fewer_tasks_than_files(spark, tmp_path, monkeypatch):
+    real, runs = intake._store_batch, set()
+
+    def store(*args):
+        runs.update(query.runId for query in spark.streams.active)
+        real(*args)
+
+    monkeypatch.setattr(intake, "_store_batch", store)
+    (tmp_path / "landing").mkdir()
+    for n in range(80):
+        (tmp_path / f"landing/{n}.json").write_text("[]", encoding="utf-8")
+    intake.take_in(spark, f"{tmp_path}/landing", f"{tmp_path}/store")
+    assert intake.files_taken(spark, f"{tmp_path}/store").where("place = 'archive'").count() == 80
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for run in runs for job in tracker.getJobIdsForGroup(run) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(stage).numTasks for stage in stages) < 80
